@@ -72,8 +72,14 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select([F.col(c).cast(t).alias(c) for c, t in SCHEMAS[name]])
 
 
+def table_ddl(name: str) -> str:
+    return ", ".join(f"{c} {t}" for c, t in SCHEMAS[name])
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return conform(spark.read.parquet(table_path(base_dir, name)), name)
+    """Scan with the declared schema: no footer sampling to infer it, and the
+    columns keep their documented types."""
+    return spark.read.schema(table_ddl(name)).parquet(table_path(base_dir, name))
 
 
 class MarketData:
