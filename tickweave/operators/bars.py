@@ -12,7 +12,7 @@ replay day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweave.functions.exprs import as_double, clock, parse_clock, pct, round_even
@@ -118,32 +118,40 @@ def session_open_price(bars: DataFrame, first_bar: str = "09:31") -> DataFrame:
     )
 
 
-def close_sessions(bars: DataFrame, close_time: str = "14:59") -> DataFrame:
-    """Day low and high over all bars, close of the close_time bar and the
-    realised amplitude; sessions without that bar stay unclosed."""
+def close_aggs(t: Column, close_time: str = "14:59") -> list[Column]:
+    """Day low and high over all bars and the close of the close_time bar."""
     t_close = parse_clock(close_time)
-    agg = (
-        priced(bars)
-        .groupBy("symbol", "trade_date")
-        .agg(
-            F.max("prev_close").alias("prev_close"),
-            F.min("low").alias("low"),
-            F.max("high").alias("high"),
-            F.max(F.when(clock(F.col("ts")) == t_close, F.col("close"))).alias("close"),
-        )
-        .where(F.col("close").isNotNull())
-    )
-    return agg.select(
+    return [
+        F.min("low").alias("day_low"),
+        F.max("high").alias("day_high"),
+        F.max(F.when(t == t_close, F.col("close"))).alias("day_close"),
+        F.count(F.when(t == t_close, 1)).alias("close_bars"),
+    ]
+
+
+def closes_from_aggs(agg: DataFrame) -> DataFrame:
+    """Closed sessions (those with a close_time bar) with realised amplitude."""
+    closed = agg.where(F.col("close_bars") > 0)
+    P = F.col("prev_close")
+    return closed.select(
         "symbol",
         "trade_date",
         "prev_close",
-        "low",
-        "high",
-        "close",
-        as_double(round_even(pct(F.col("high") - F.col("low"), F.col("prev_close")))).alias(
-            "real_amplitude"
-        ),
+        F.col("day_low").alias("low"),
+        F.col("day_high").alias("high"),
+        F.col("day_close").alias("close"),
+        as_double(round_even(pct(F.col("day_high") - F.col("day_low"), P))).alias("real_amplitude"),
+    )
+
+
+def close_sessions(bars: DataFrame, close_time: str = "14:59") -> DataFrame:
+    """Day low and high over all bars, close of the close_time bar and the
+    realised amplitude; sessions without that bar stay unclosed."""
+    t = clock(F.col("ts"))
+    agg = priced(bars).groupBy("symbol", "trade_date").agg(
+        F.max("prev_close").alias("prev_close"), *close_aggs(t, close_time)
     )
+    return closes_from_aggs(agg)
 
 
 def minute_bar_audit(minute_bars: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ sessions, whose number per day is bounded by the number of symbols.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweave.functions.exprs import as_double, clock, dec, parse_clock, pct
@@ -44,14 +44,10 @@ def buy_point_return(record: DataFrame) -> DataFrame:
     return s.select(*SESSION_KEYS, as_double(B).alias("buy_point"), as_double(pct(F.col("close") - B, B)).alias("ret"))
 
 
-def _session_lows_after(bars: DataFrame, after: str) -> DataFrame:
+def session_lows_after(bars: DataFrame, after: str = "10:00") -> DataFrame:
     """Per session: least low among bars strictly after ``after``."""
     t = clock(F.col("ts"))
-    return (
-        bars.where(t > parse_clock(after))
-        .groupBy(*SESSION_KEYS)
-        .agg(F.min("low").alias("low_after"))
-    )
+    return bars.where(t > parse_clock(after)).groupBy(*SESSION_KEYS).agg(F.min("low").alias("low_after"))
 
 
 def late_low_return(record: DataFrame, bars: DataFrame, after: str = "10:00") -> DataFrame:
@@ -86,46 +82,58 @@ def trend_outcomes(record: DataFrame) -> DataFrame:
     return s.select(*SESSION_KEYS, "trend", (F.col("close") > F.col("open")).alias("up_day"), "open", "close")
 
 
-def filled_buy_core(record: DataFrame, bars: DataFrame, after: str = "10:00") -> DataFrame:
-    s = scored(record).where(F.col("buy_x").isNotNull())
-    lows = _session_lows_after(bars, after)
-    j = s.join(lows, SESSION_KEYS).where(F.col("low_after") < F.col("buy_x"))
-    return j.withColumn("ret_x", pct(F.col("close") - F.col("buy_x"), F.col("prev_close")))
+def filled_buy_core(record: DataFrame) -> DataFrame:
+    """Scored sessions that traded under the buy point after 10:00."""
+    s = scored(record).where(F.col("buy_x").isNotNull() & (F.col("low_after") < F.col("buy_x")))
+    return s.withColumn("ret_x", pct(F.col("close") - F.col("buy_x"), F.col("prev_close")))
 
 
-def filled_buy_return(record: DataFrame, bars: DataFrame) -> DataFrame:
-    return filled_buy_core(record, bars).select(*SESSION_KEYS, "trend", as_double(F.col("ret_x")).alias("ret"))
+def filled_buy_return(record: DataFrame) -> DataFrame:
+    return filled_buy_core(record).select(*SESSION_KEYS, "trend", as_double(F.col("ret_x")).alias("ret"))
 
 
-def correct_trend_return(record: DataFrame, bars: DataFrame) -> DataFrame:
-    f = filled_buy_core(record, bars).where(F.col("open").isNotNull())
+def correct_trend_return(record: DataFrame) -> DataFrame:
+    f = filled_buy_core(record).where(F.col("open").isNotNull())
     right = (F.col("trend") > 0) == (F.col("close") > F.col("open"))
     return f.where(right).select(*SESSION_KEYS, "trend", as_double(F.col("ret_x")).alias("ret"))
 
 
-def early_call(bars: DataFrame, at: str = "09:40", start: str = "09:30") -> DataFrame:
-    """Per session with a bar at ``at``: that bar's close and the trend call
-    from bars start..at (1 when the last bar at the high is at or after the
-    last bar at the low)."""
-    t = clock(F.col("ts"))
+def call_aggs(t: Column, at: str = "09:40", start: str = "09:30") -> list[Column]:
+    """The close of the ``at`` bar and the keys of the start..at trend call."""
     t_at = parse_clock(at)
     in_window = (t >= parse_clock(start)) & (t <= t_at)
-    w = priced(bars).where(in_window)
     hi, lo = extreme_keys("last", in_window, t)
-    agg = w.groupBy(*SESSION_KEYS).agg(
+    return [
         F.max(F.when(t == t_at, F.col("close"))).alias("at_close"),
         F.count(F.when(t == t_at, 1)).alias("at_bars"),
-        hi.alias("hk"),
-        lo.alias("lk"),
-    )
+        hi.alias("call_hk"),
+        lo.alias("call_lk"),
+    ]
+
+
+def calls_from_aggs(agg: DataFrame) -> DataFrame:
+    """Sessions with a bar at the call time, with forty_trend 1 when the last
+    bar at the high is at or after the last bar at the low, else 0."""
     agg = agg.where(F.col("at_bars") > 0)
-    _, t_h, _, t_l = decode_extremes("last", F.col("hk"), F.col("lk"))
+    _, t_h, _, t_l = decode_extremes("last", F.col("call_hk"), F.col("call_lk"))
     call = F.when(t_h >= t_l, F.lit(1)).otherwise(F.lit(0))
     return agg.select(*SESSION_KEYS, "at_close", call.alias("forty_trend"))
 
 
-def early_exit_return(record: DataFrame, calls: DataFrame) -> DataFrame:
-    j = scored(record).join(calls, SESSION_KEYS)
+def early_call(bars: DataFrame, at: str = "09:40", start: str = "09:30") -> DataFrame:
+    t = clock(F.col("ts"))
+    w = priced(bars).where((t >= parse_clock(start)) & (t <= parse_clock(at)))
+    return calls_from_aggs(w.groupBy(*SESSION_KEYS).agg(*call_aggs(t, at, start)))
+
+
+def lows_after_aggs(t: Column, after: str = "10:00") -> list[Column]:
+    return [F.min(F.when(t > parse_clock(after), F.col("low"))).alias("low_after")]
+
+
+def early_exit_return(record: DataFrame) -> DataFrame:
+    """Scored sessions with a bar at the call time: the gain from selling at
+    that bar's close instead of the session close, with the call."""
+    j = scored(record).where(F.col("has_call"))
     ret = pct(F.col("at_close") - F.col("close"), F.col("prev_close"))
     return j.select(*SESSION_KEYS, "forty_trend", as_double(ret).alias("exit_return"), "trend", "open", "close")
 
@@ -157,8 +165,8 @@ def confirmed_hit_counts(ex: DataFrame) -> DataFrame:
     )
 
 
-def trend_hit_rate(record: DataFrame, calls: DataFrame) -> DataFrame:
-    s = scored(record).where(F.col("open").isNotNull()).join(calls.select(*SESSION_KEYS), SESSION_KEYS, "left_semi")
+def trend_hit_rate(record: DataFrame) -> DataFrame:
+    s = scored(record).where(F.col("open").isNotNull() & F.col("has_call"))
     up = (F.col("trend") == 1) & (F.col("close") > F.col("open"))
     down = (F.col("trend") == -1) & (F.col("close") < F.col("open"))
     agg = s.groupBy("trade_date").agg(
@@ -189,34 +197,46 @@ def running_return(record: DataFrame, bars: DataFrame, fill_from: str = "10:00",
     )
 
 
-def replay_scorecard(core: DataFrame, corr: DataFrame, record: DataFrame, hits: DataFrame, errors: DataFrame, filled: DataFrame) -> DataFrame:
-    f = core.groupBy("trade_date").agg(F.count(F.lit(1)).alias("forecasts"))
-    c = corr.groupBy("trade_date").agg(F.count(F.when(F.col("revised") == 1, 1)).alias("flipped"))
-    s = scored(record).groupBy("trade_date").agg(F.count(F.lit(1)).alias("scored"))
-    h = hits.select("trade_date", (F.col("up_hits") + F.col("down_hits")).alias("hits"), "hit_rate")
-    e = errors.groupBy("trade_date").agg(F.avg(F.abs("error")).alias("mean_abs_error"))
-    r = filled.groupBy("trade_date").agg(F.avg("ret").alias("mean_filled_return"))
-    out = f
-    for part in (c, s, h, e, r):
-        out = out.join(part, "trade_date", "left")
-    return out.select(
+def replay_scorecard(record: DataFrame) -> DataFrame:
+    """Per trading day, one aggregate over the session records: forecasts,
+    flips, scored sessions, trend hits at the 09:40 call, mean absolute
+    amplitude error and mean filled buy-point return."""
+    closed = F.col("close").isNotNull()
+    callable_ = closed & F.col("open").isNotNull() & F.col("has_call")
+    up = callable_ & (F.col("trend") == 1) & (F.col("close") > F.col("open"))
+    down = callable_ & (F.col("trend") == -1) & (F.col("close") < F.col("open"))
+    A = F.col("a_x").cast("double")
+    R = F.col("real_amplitude")
+    error = F.when(closed & A.isNotNull() & R.isNotNull() & (A + R != 0), F.lit(10.0) * (A - R) / (A + R))
+    filled = closed & F.col("buy_x").isNotNull() & (F.col("low_after") < F.col("buy_x"))
+    ret = pct(F.col("close") - F.col("buy_x"), F.col("prev_close"))
+    agg = record.groupBy("trade_date").agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        F.count(F.when(F.col("revised") == 1, 1)).alias("flipped"),
+        F.count(F.when(closed, 1)).alias("scored"),
+        F.count(F.when(callable_, 1)).alias("callable"),
+        F.count(F.when(up | down, 1)).alias("hit_count"),
+        F.avg(F.abs(error)).alias("mean_abs_error"),
+        F.avg(F.when(filled, ret).cast("double")).alias("mean_filled_return"),
+    )
+    has = F.col("callable") > 0
+    return agg.select(
         "trade_date",
         F.col("forecasts").cast("bigint").alias("forecasts"),
-        F.coalesce("flipped", F.lit(0)).cast("bigint").alias("flipped"),
-        F.coalesce("scored", F.lit(0)).cast("bigint").alias("scored"),
-        F.col("hits").cast("bigint").alias("hits"),
-        "hit_rate",
+        F.col("flipped").cast("bigint").alias("flipped"),
+        F.col("scored").cast("bigint").alias("scored"),
+        F.when(has, F.col("hit_count")).cast("bigint").alias("hits"),
+        F.when(has, F.col("hit_count") / F.col("callable")).alias("hit_rate"),
         "mean_abs_error",
         "mean_filled_return",
     )
 
 
-def buy_fraction_sweep(record: DataFrame, bars: DataFrame, grid=FRACTION_GRID, after: str = "10:00") -> DataFrame:
+def buy_fraction_sweep(record: DataFrame, grid=FRACTION_GRID) -> DataFrame:
     """For each buy fraction f of the band: sessions, fills, mean return and
     share of winning fills, over scored up-trend sessions.  Each session is
     paired with the fixed grid only, never with other sessions."""
     s = scored(record).where((F.col("trend") == 1) & F.col("pl_x").isNotNull() & F.col("ph_x").isNotNull())
-    s = s.join(_session_lows_after(bars, after), SESSION_KEYS, "left")
     spark = record.sparkSession
     fr = spark.createDataFrame([(str(f),) for f in grid], "f string").select(F.col("f").cast("decimal(4,2)").alias("f"))
     j = s.crossJoin(F.broadcast(fr))
@@ -239,16 +259,14 @@ def buy_fraction_sweep(record: DataFrame, bars: DataFrame, grid=FRACTION_GRID, a
     )
 
 
-def fit_range_coefficients(record: DataFrame, pred: DataFrame, bands: DataFrame) -> DataFrame:
+def fit_range_coefficients(record: DataFrame, bands: DataFrame) -> DataFrame:
     """Least-squares RANGE coefficient per band with the deviation term fixed.
 
     For band b, x = 0.7*amplitude and y = R - 0.3*rise_coef; the fit is
     sum(xy)/sum(xx) and the squared error at c is c^2 sum(xx) - 2c sum(xy) +
     sum(yy), so one exact decimal aggregate gives both RMSEs.
     """
-    t = scored(record).select(*SESSION_KEYS, "real_amplitude").join(
-        pred.select(*SESSION_KEYS, "amp_x", "range_band", "rise_coef"), SESSION_KEYS
-    )
+    t = scored(record).select("amp_x", "range_band", "rise_coef", "real_amplitude")
     t = t.where(F.col("range_band").isNotNull() & F.col("rise_coef").isNotNull() & F.col("real_amplitude").isNotNull())
     x = (dec("0.7") * F.col("amp_x")).cast("decimal(20,4)")
     y = (F.col("real_amplitude").cast("decimal(20,2)") - dec("0.3") * F.col("rise_coef")).cast("decimal(20,4)")
@@ -311,12 +329,12 @@ def screen_next_day_returns(picks: DataFrame, base: DataFrame) -> DataFrame:
     )
 
 
-def profile_hit_rates(records: dict[str, DataFrame], calls: DataFrame) -> DataFrame:
+def profile_hit_rates(records: dict[str, DataFrame]) -> DataFrame:
     """Per profile and date: scored sessions with a 09:40 bar and an open,
     hits and hit rate, so parameter sets can be compared side by side."""
     out = None
     for name, rec in records.items():
-        h = trend_hit_rate(rec, calls).withColumn("profile", F.lit(name))
+        h = trend_hit_rate(rec).withColumn("profile", F.lit(name))
         out = h if out is None else out.unionByName(h)
     return out.select(
         "profile",

@@ -21,6 +21,7 @@ from tickweave.operators.bars import priced
 from tickweave.operators.profiles import LIVE, Profile
 
 SESSION_KEYS = ["symbol", "trade_date"]
+HOUR_COLUMNS = ["ha", "la", "hb", "lb", "falls", "rises", "bars_a", "bars_b", "hour_high", "hour_low", "hour_bars"]
 A_TYPE = "decimal(20,5)"
 MOVE_TYPE = "decimal(30,9)"
 POINT_TYPE = "decimal(34,11)"
@@ -97,30 +98,29 @@ def decode_extremes(profile_extreme: str, hk: Column, lk: Column):
     return from_cents(h_c), t_h, from_cents(l_c), t_l
 
 
-def opening_stats(bars: DataFrame, profile: Profile = LIVE) -> DataFrame:
-    """Per session with non-zero P, a first bar and a bar in the opening window:
-    P, first bar (open), H, L, amp_x (rounded half to even), up_bars,
-    deviation and trend."""
-    t = clock(F.col("ts"))
+def opening_aggs(profile: Profile, t: Column) -> list[Column]:
+    """Conditional aggregates of the opening window, for one session."""
     t_first = parse_clock(profile.first_bar)
     in_window = (t >= parse_clock(profile.window_start)) & (t <= parse_clock(profile.window_end))
-    window_bars = priced(bars).where(in_window | (t == t_first))
     hi, lo = extreme_keys(profile.extreme, in_window, t)
-    agg = (
-        window_bars.groupBy(*SESSION_KEYS)
-        .agg(
-            F.max("prev_close").alias("prev_close"),
-            F.max(F.when(t == t_first, F.col("open"))).alias("open"),
-            F.count(F.when(t == t_first, 1)).alias("first_bars"),
-            hi.alias("hk"),
-            lo.alias("lk"),
-            F.count(F.when(in_window & (F.col("open") <= F.col("close")), 1)).alias("up_bars"),
-            F.count(F.when(in_window, 1)).alias("window_bars"),
-        )
-        .where((F.col("first_bars") > 0) & (F.col("window_bars") > 0))
-    )
+    return [
+        F.max("prev_close").alias("prev_close"),
+        F.max(F.when(t == t_first, F.col("open"))).alias("open"),
+        F.count(F.when(t == t_first, 1)).alias("first_bars"),
+        hi.alias("hk"),
+        lo.alias("lk"),
+        F.count(F.when(in_window & (F.col("open") <= F.col("close")), 1)).alias("up_bars"),
+        F.count(F.when(in_window, 1)).alias("window_bars"),
+    ]
+
+
+def opening_from_aggs(agg: DataFrame, profile: Profile = LIVE, keep=()) -> DataFrame:
+    """Finish ``opening_aggs``: sessions with a first bar and a window bar,
+    with H, L, amp_x (rounded half to even), up_bars, deviation and trend."""
+    agg = agg.where((F.col("first_bars") > 0) & (F.col("window_bars") > 0))
     h, t_h, l, t_l = decode_extremes(profile.extreme, F.col("hk"), F.col("lk"))
     later = (t_h >= t_l) if profile.up_if_same_time else (t_h > t_l)
+    P = F.col("prev_close")
     return agg.select(
         *SESSION_KEYS,
         "prev_close",
@@ -130,7 +130,21 @@ def opening_stats(bars: DataFrame, profile: Profile = LIVE) -> DataFrame:
         F.col("up_bars").cast("int").alias("up_bars"),
         F.abs(F.col("up_bars") - F.lit(profile.up_centre)).cast("int").alias("deviation"),
         F.when(later, F.lit(1)).otherwise(F.lit(-1)).alias("trend"),
-    ).withColumn("amp_x", round_even(pct(F.col("high") - F.col("low"), F.col("prev_close"))))
+        round_even(pct(h - l, P)).alias("amp_x"),
+        *keep,
+    )
+
+
+def opening_stats(bars: DataFrame, profile: Profile = LIVE) -> DataFrame:
+    """Per session with non-zero P, a first bar and a bar in the opening window.
+
+    Only bars of the window reach the shuffle: the time filter is pushed
+    below delivery resolution to the scan side.
+    """
+    t = clock(F.col("ts"))
+    in_window = (t >= parse_clock(profile.window_start)) & (t <= parse_clock(profile.window_end))
+    window_bars = priced(bars).where(in_window | (t == parse_clock(profile.first_bar)))
+    return opening_from_aggs(window_bars.groupBy(*SESSION_KEYS).agg(*opening_aggs(profile, t)), profile)
 
 
 def opening_range_view(stats: DataFrame) -> DataFrame:
@@ -202,7 +216,7 @@ def _fractions(pair) -> tuple:
     return dec(pair[0]), dec(pair[1])
 
 
-def forecast_core(pred: DataFrame, profile: Profile = LIVE) -> DataFrame:
+def forecast_core(pred: DataFrame, profile: Profile = LIVE, keep=()) -> DataFrame:
     """Band, final amplitude and trade points for every predicted session.
 
     When a limit binds, A becomes the clamped band's width in percent of P, and
@@ -240,6 +254,7 @@ def forecast_core(pred: DataFrame, profile: Profile = LIVE) -> DataFrame:
         F.when(has_a, F.col("ph_x")).alias("ph_x"),
         F.when(has_a, buy).alias("buy_x"),
         F.when(has_a, sell).alias("sell_x"),
+        *keep,
     )
 
 
@@ -270,17 +285,15 @@ def forecast_view(core: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- first hour
-def first_hour_stats(bars: DataFrame, profile: Profile = LIVE) -> DataFrame:
-    """Per session: extremes of the two reversal windows, falling and rising
-    bar counts of the second, and extremes over their union."""
-    t = clock(F.col("ts"))
+def first_hour_aggs(profile: Profile, t: Column) -> list[Column]:
+    """Extremes of the two reversal windows, falling and rising bar counts of
+    the second, and extremes over their union."""
     a0, a1 = (parse_clock(x) for x in profile.window_a)
     b0, b1 = (parse_clock(x) for x in profile.window_b)
     in_a = (t >= a0) & (t <= a1)
     in_b = (t >= b0) & (t <= b1)
-    start, end = min(a0, b0), max(a1, b1)
-    hour_bars = priced(bars).where((t >= start) & (t <= end))
-    return hour_bars.groupBy(*SESSION_KEYS).agg(
+    in_hour = (t >= min(a0, b0)) & (t <= max(a1, b1))
+    return [
         F.max(F.when(in_a, F.col("high"))).alias("ha"),
         F.min(F.when(in_a, F.col("low"))).alias("la"),
         F.max(F.when(in_b, F.col("high"))).alias("hb"),
@@ -289,20 +302,29 @@ def first_hour_stats(bars: DataFrame, profile: Profile = LIVE) -> DataFrame:
         F.count(F.when(in_b & (F.col("close") >= F.col("open")), 1)).alias("rises"),
         F.count(F.when(in_a, 1)).alias("bars_a"),
         F.count(F.when(in_b, 1)).alias("bars_b"),
-        F.max("high").alias("hour_high"),
-        F.min("low").alias("hour_low"),
-    )
+        F.max(F.when(in_hour, F.col("high"))).alias("hour_high"),
+        F.min(F.when(in_hour, F.col("low"))).alias("hour_low"),
+        F.count(F.when(in_hour, 1)).alias("hour_bars"),
+    ]
 
 
-def correct_core(
-    core: DataFrame, hour: DataFrame, bands_row: DataFrame, profile: Profile = LIVE
-) -> DataFrame:
-    """The 10:30 reversal check for sessions with bars in both windows.
+def first_hour_stats(bars: DataFrame, profile: Profile = LIVE) -> DataFrame:
+    """Per priced session with bars in the first hour: ``first_hour_aggs``."""
+    t = clock(F.col("ts"))
+    a0, a1 = (parse_clock(x) for x in profile.window_a)
+    b0, b1 = (parse_clock(x) for x in profile.window_b)
+    hour_bars = priced(bars).where((t >= min(a0, b0)) & (t <= max(a1, b1)))
+    return hour_bars.groupBy(*SESSION_KEYS).agg(F.max("prev_close").alias("prev_close"), *first_hour_aggs(profile, t))
 
-    revised = 1 when the trend flips; flipped sessions are repriced over the
-    first hour with 10 % limits and the reprice fractions.
+
+def correction_columns(df: DataFrame, bands_row: DataFrame, profile: Profile = LIVE) -> DataFrame:
+    """Adds the 10:30 check to forecast rows that carry the first-hour columns.
+
+    revised is NULL when the session lacks bars in either window, 1 when the
+    trend flips and 0 otherwise; ``c_*`` columns hold the corrected trend and
+    points (the forecast's own where nothing flipped).  Flipped sessions are
+    repriced over the first hour with 10 % limits and the reprice fractions.
     """
-    j = core.join(hour.where((F.col("bars_a") > 0) & (F.col("bars_b") > 0)), SESSION_KEYS)
     ha, la, hb, lb = (F.col(c) for c in ("ha", "la", "hb", "lb"))
     falls, rises, trend = F.col("falls"), F.col("rises"), F.col("trend")
     n = F.lit(profile.reversal_count)
@@ -312,14 +334,16 @@ def correct_core(
     else:
         to_down = (trend == 1) & (lb <= la) & ((hb < ha) | (falls >= n))
         to_up = (trend == -1) & (hb >= ha) & ((lb <= la) | (rises >= n))
-    j = j.withColumns(
+    eligible = (F.col("bars_a") > 0) & (F.col("bars_b") > 0)
+    P, H, L = F.col("prev_close"), F.col("hour_high"), F.col("hour_low")
+    j = with_bands(df, bands_row).withColumns(
         {
-            "flipped": to_down | to_up,
+            "flipped": F.coalesce(eligible & (to_down | to_up), F.lit(False)),
             "new_trend": F.when(to_down, F.lit(-1)).when(to_up, F.lit(1)).otherwise(trend),
+            "amp2": round_even(pct(H - L, P)),
+            "eligible": F.coalesce(eligible, F.lit(False)),
         }
     )
-    P, H, L = F.col("prev_close"), F.col("hour_high"), F.col("hour_low")
-    j = with_bands(j, bands_row).withColumn("amp2", round_even(pct(H - L, P)))
     count = F.when(F.col("new_trend") == -1, falls).otherwise(rises)
     a2 = amplitude_formula(F.col("amp2"), coef("RANGE", F.col("amp2")), coef("RISE_NUM", count))
     trend2 = F.col("new_trend")
@@ -342,15 +366,31 @@ def correct_core(
     def pick(new: Column, old: str) -> Column:
         return F.when(flipped, F.when(has_a2, new)).otherwise(F.col(old))
 
+    out = j.withColumns(
+        {
+            "c_trend": F.when(flipped, F.col("trend2")).otherwise(trend),
+            "revised": F.when(F.col("eligible"), F.when(flipped, F.lit(1)).otherwise(F.lit(0))),
+            "c_a_x": pick(a2_final, "a_x"),
+            "c_pl_x": pick(F.col("pl2"), "pl_x"),
+            "c_ph_x": pick(F.col("ph2"), "ph_x"),
+            "c_buy_x": pick(buy2, "buy_x"),
+            "c_sell_x": pick(sell2, "sell_x"),
+        }
+    )
+    return out.drop("flipped", "new_trend", "amp2", "eligible", "a2", "trend2", "pl2", "ph2", "clamped2")
+
+
+def correct_core(
+    core: DataFrame, hour: DataFrame, bands_row: DataFrame, profile: Profile = LIVE
+) -> DataFrame:
+    """The 10:30 check for forecast sessions with bars in both windows."""
+    hour = hour.select(*SESSION_KEYS, *HOUR_COLUMNS)
+    j = correction_columns(core.join(hour, SESSION_KEYS), bands_row, profile).where(F.col("revised").isNotNull())
     return j.select(
         *SESSION_KEYS,
-        F.when(flipped, F.col("trend2")).otherwise(trend).alias("trend"),
-        F.when(flipped, F.lit(1)).otherwise(F.lit(0)).alias("revised"),
-        pick(a2_final, "a_x").alias("a_x"),
-        pick(F.col("pl2"), "pl_x").alias("pl_x"),
-        pick(F.col("ph2"), "ph_x").alias("ph_x"),
-        pick(buy2, "buy_x").alias("buy_x"),
-        pick(sell2, "sell_x").alias("sell_x"),
+        F.col("c_trend").alias("trend"),
+        "revised",
+        *[F.col("c_" + x).alias(x) for x in FORECAST_POINTS],
     )
 
 
@@ -380,7 +420,7 @@ def current_forecast(core: DataFrame, corr: DataFrame) -> DataFrame:
 def recalibrate_core(current: DataFrame, hour: DataFrame) -> DataFrame:
     """Sessions whose A <= 7 lies more than 1.5 from the first hour's real
     amplitude get that hour's range as the band and new trade points."""
-    j = current.join(hour, SESSION_KEYS)
+    j = current.join(hour.select(*SESSION_KEYS, *HOUR_COLUMNS).where(F.col("hour_bars") > 0), SESSION_KEYS)
     P, H, L = F.col("prev_close"), F.col("hour_high"), F.col("hour_low")
     amp = round_even(pct(H - L, P))
     j = j.withColumn("amp_h", amp)
@@ -421,18 +461,39 @@ def recalibrate_view(recal: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- merged record
-def session_record(core: DataFrame, corr: DataFrame, closes: DataFrame) -> DataFrame:
-    """One record per forecast session: the forecast, replaced by the
-    correction's values where it flipped the trend, plus the close."""
-    c = corr.select(
-        *SESSION_KEYS,
-        F.col("trend").alias("c_trend"),
-        "revised",
-        *[F.col(x).alias("c_" + x) for x in FORECAST_POINTS],
-    )
-    cl = closes.select(*SESSION_KEYS, "low", "high", "close", "real_amplitude")
-    j = core.drop("high", "low").join(c, SESSION_KEYS, "left").join(cl, SESSION_KEYS, "left")
+SUMMARY_EXTRA = [
+    *HOUR_COLUMNS,
+    "day_low",
+    "day_high",
+    "day_close",
+    "close_bars",
+    "at_close",
+    "at_bars",
+    "call_hk",
+    "call_lk",
+    "low_after",
+]
+
+
+def session_record(summary: DataFrame, bands_row: DataFrame, profile: Profile = LIVE) -> DataFrame:
+    """One record per forecast session from one row of the session summary:
+    the forecast, replaced by the 10:30 correction where it flipped the trend,
+    and the close.  Forecast, correction and close are column projections of
+    the same row, so no stage joins another.
+
+    Besides the documented columns it carries the inputs of the scoring jobs:
+    the forecast's own trend (f_trend), the range band and coefficients, the
+    least low after 10:00 and the 09:40 call.
+    """
+    opening = opening_from_aggs(summary, profile, keep=SUMMARY_EXTRA)
+    pred = predicted_amplitude(opening, bands_row)
+    core = forecast_core(pred, profile, keep=[*SUMMARY_EXTRA, "range_band", "range_coef", "rise_coef"])
+    j = correction_columns(core, bands_row, profile)
     use = F.col("revised") == 1
+    closed = F.col("close_bars") > 0
+    P = F.col("prev_close")
+    call_h, call_tl = F.pmod(F.col("call_hk"), F.lit(TIME_SLOTS)), F.pmod(F.col("call_lk"), F.lit(TIME_SLOTS))
+    has_call = F.col("at_bars") > 0
     return j.select(
         *SESSION_KEYS,
         "prev_close",
@@ -440,10 +501,19 @@ def session_record(core: DataFrame, corr: DataFrame, closes: DataFrame) -> DataF
         F.when(use, F.col("c_trend")).otherwise(F.col("trend")).alias("trend"),
         *[F.when(use, F.col("c_" + x)).otherwise(F.col(x)).alias(x) for x in FORECAST_POINTS],
         "revised",
-        "low",
-        "high",
-        "close",
-        "real_amplitude",
+        F.when(closed, F.col("day_low")).alias("low"),
+        F.when(closed, F.col("day_high")).alias("high"),
+        F.when(closed, F.col("day_close")).alias("close"),
+        F.when(closed, as_double(round_even(pct(F.col("day_high") - F.col("day_low"), P)))).alias("real_amplitude"),
+        F.col("trend").alias("f_trend"),
+        "amp_x",
+        "range_band",
+        "range_coef",
+        "rise_coef",
+        "low_after",
+        has_call.alias("has_call"),
+        F.when(has_call, F.col("at_close")).alias("at_close"),
+        F.when(has_call, F.when(call_h >= call_tl, F.lit(1)).otherwise(F.lit(0))).alias("forty_trend"),
     )
 
 

@@ -20,6 +20,7 @@ from tickweave.operators import evaluation as eval_ops
 from tickweave.operators import features as feat_ops
 from tickweave.operators import forecast as fc_ops
 from tickweave.operators import screens as scr_ops
+from tickweave.operators import sessions as ses_ops
 from tickweave.operators import signals as sig_ops
 from tickweave.operators import universe as uni_ops
 from tickweave.operators import watchlist as wl_ops
@@ -337,17 +338,15 @@ def trend_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def filled_buy_return(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = Market(spark, base_dir)
-    return eval_ops.filled_buy_return(m.record(), m.bars)
+    return eval_ops.filled_buy_return(Market(spark, base_dir).record())
 
 
 def correct_trend_return(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = Market(spark, base_dir)
-    return eval_ops.correct_trend_return(m.record(), m.bars)
+    return eval_ops.correct_trend_return(Market(spark, base_dir).record())
 
 
 def _early_exit(m: Market, at: str = "09:40") -> DataFrame:
-    return eval_ops.early_exit_return(m.record(), m.early_calls(at))
+    return eval_ops.early_exit_return(m.record(LIVE, at))
 
 
 def early_exit_return(spark: SparkSession, base_dir: str, at: str = "09:40") -> DataFrame:
@@ -363,8 +362,7 @@ def confirmed_hit_counts(spark: SparkSession, base_dir: str, at: str = "09:40")
 
 
 def trend_hit_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = Market(spark, base_dir)
-    return eval_ops.trend_hit_rate(m.record(), m.early_calls())
+    return eval_ops.trend_hit_rate(Market(spark, base_dir).record())
 
 
 def running_return(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -373,18 +371,10 @@ def running_return(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def replay_scorecard(spark: SparkSession, base_dir: str, date_from=None, date_to=None, profile=LIVE) -> DataFrame:
-    """Forecast, correct, close and score every session in one plan."""
+    """Forecast, correct, close and score every session: one pass over the
+    bars to a record per session, then one aggregate per day."""
     m = Market(spark, base_dir)
-    p = _profile(profile)
-    core, corr, rec = m.forecast(p), m.correction(p), m.record(p)
-    card = eval_ops.replay_scorecard(
-        core,
-        corr,
-        rec,
-        eval_ops.trend_hit_rate(rec, m.early_calls()),
-        eval_ops.amplitude_error(rec),
-        eval_ops.filled_buy_return(rec, m.bars),
-    )
+    card = eval_ops.replay_scorecard(m.record(_profile(profile)))
     if date_from is not None:
         card = card.where(F.col("trade_date") >= F.lit(cal_ops.as_date(date_from)))
     if date_to is not None:
@@ -394,22 +384,23 @@ def replay_scorecard(spark: SparkSession, base_dir: str, date_from=None, date_to
 
 def profile_hit_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Market(spark, base_dir)
-    return eval_ops.profile_hit_rates({name: m.record(p) for name, p in PROFILES.items()}, m.early_calls())
+    return eval_ops.profile_hit_rates({name: m.record(p) for name, p in PROFILES.items()})
 
 
 def buy_fraction_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = Market(spark, base_dir)
-    return eval_ops.buy_fraction_sweep(m.record(), m.bars)
+    return eval_ops.buy_fraction_sweep(Market(spark, base_dir).record())
 
 
 def fit_range_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Market(spark, base_dir)
-    return eval_ops.fit_range_coefficients(m.record(), m.predicted(), m.data.ratio_bands)
+    return eval_ops.fit_range_coefficients(m.record(), m.data.ratio_bands)
 
 
 def amplitude_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Market(spark, base_dir)
-    return eval_ops.amplitude_quantiles(m.opening(), m.closes())
+    return eval_ops.amplitude_quantiles(
+        ses_ops.opening_from_summary(m.summary()), ses_ops.closes_from_summary(m.summary())
+    )
 
 
 def screen_next_day_returns(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tickweave.operators import bars as bars_ops
 from tickweave.operators import calendar as cal_ops
 from tickweave.operators import daily as daily_ops
-from tickweave.operators import evaluation as eval_ops
 from tickweave.operators import features as feat_ops
 from tickweave.operators import forecast as fc_ops
+from tickweave.operators import sessions as ses_ops
 from tickweave.operators.profiles import LIVE, Profile
 from tickweave.sources.tables import MarketData
 
@@ -94,16 +94,23 @@ class Market:
         return self._get(("hour", profile), lambda: fc_ops.first_hour_stats(self.bars, profile))
 
     def correction(self, profile: Profile = LIVE) -> DataFrame:
+        """The standalone 10:30 check: window-filtered forecast and first hour."""
         return self._get(
             ("corr", profile),
             lambda: fc_ops.correct_core(self.forecast(profile), self.first_hour(profile), self.bands, profile),
         )
 
-    def record(self, profile: Profile = LIVE) -> DataFrame:
+    # -------------------------------------------------------------- one pass per session
+    def summary(self, profile: Profile = LIVE, call_time: str = "09:40") -> DataFrame:
+        """Every session-level aggregate in one pass over the bars."""
         return self._get(
-            ("record", profile),
-            lambda: fc_ops.session_record(self.forecast(profile), self.correction(profile), self.closes()),
+            ("summary", profile, call_time),
+            lambda: ses_ops.session_summary(self.bars, profile, call_time=call_time),
         )
 
-    def early_calls(self, at: str = "09:40") -> DataFrame:
-        return self._get(("calls", at), lambda: eval_ops.early_call(self.bars, at))
+    def record(self, profile: Profile = LIVE, call_time: str = "09:40") -> DataFrame:
+        """Merged forecast, correction and close of every forecast session."""
+        return self._get(
+            ("record", profile, call_time),
+            lambda: fc_ops.session_record(self.summary(profile, call_time), self.bands, profile),
+        )
