@@ -1,0 +1,89 @@
+"""Per-session state of the live feature stream, run inside Python workers.
+
+Self-contained (pandas and the standard library only) and shipped to the
+workers by value, so executors need no copy of the package.
+"""
+
+from __future__ import annotations
+
+from decimal import Decimal
+from typing import Iterator
+
+import pandas as pd
+
+
+def _cents(v) -> int:
+    return int((Decimal(str(v)) * 100).to_integral_value())
+
+
+def _half_even_div(num: int, den: int) -> int:
+    q, r = divmod(num, den)
+    if 2 * r > den or (2 * r == den and q % 2 == 1):
+        q += 1
+    return q
+
+
+def session_features(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Per session: accepts bars later than every accepted bar, in arrival
+    order, and carries the last bar's price sum, both counters, the highest
+    high so far and the first bar.  Prices are integer cents, so every
+    comparison is exact."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    if state.exists:
+        last_us, last_sum4, surges, plunges, high_c, o1_open, o1_low, o1_close = state.get
+    else:
+        last_us, last_sum4, surges, plunges, high_c, o1_open, o1_low, o1_close = (None, None, 0, 0, None, None, None, None)
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    rows = pd.concat(frames).sort_values(["received_at", "ts"], kind="stable")
+    out = []
+    for r in rows.itertuples(index=False):
+        ts = pd.Timestamp(r.ts)
+        us = ts.value // 1000
+        if last_us is not None and us <= last_us:
+            continue
+        p = _cents(r.prev_close)
+        o, c, h, lo = _cents(r.open), _cents(r.close), _cents(r.high), _cents(r.low)
+        s4 = o + c + h + lo
+        num = 100 * (c - o) * 4 if last_sum4 is None else 100 * (s4 - last_sum4)
+        # move = num / (4 P): move >= 1 exactly when num >= 4 P.
+        surge, plunge = num >= 4 * p, num <= -4 * p
+        surges += int(surge)
+        plunges += int(plunge)
+        if ts.hour == 9 and ts.minute == 31 and ts.second == 0:
+            o1_open, o1_low, o1_close = r.open, r.low, r.close
+        out.append(
+            {
+                "symbol": r.symbol,
+                "ts": ts.to_pydatetime(),
+                "trade_date": r.trade_date,
+                "avg_price": _half_even_div(s4, 4) / 100.0,
+                "pct_change": 100.0 * (c - p) / p,
+                "move_pct": num / (4.0 * p),
+                "surge_count": surges,
+                "plunge_count": plunges,
+                "open": r.open,
+                "high": r.high,
+                "low": r.low,
+                "close": r.close,
+                "prev_close": r.prev_close,
+                "moved": surges > 0 or plunges > 0,
+                "surge_bar": bool(surge),
+                "plunge_bar": bool(plunge),
+                "prior_high": None if high_c is None else Decimal(high_c) / 100,
+                "o1_open": o1_open,
+                "o1_low": o1_low,
+                "o1_close": o1_close,
+            }
+        )
+        last_us, last_sum4 = us, s4
+        high_c = h if high_c is None else max(high_c, h)
+    state.update((last_us, last_sum4, surges, plunges, high_c, o1_open, o1_low, o1_close))
+    # Expire the session's state once event time passes the end of its day.
+    day_end = pd.Timestamp(key[1]) + pd.Timedelta(days=1)
+    state.setTimeoutTimestamp(int(day_end.timestamp() * 1000))
+    if out:
+        yield pd.DataFrame(out)
