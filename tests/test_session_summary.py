@@ -42,3 +42,19 @@ def test_record_matches_standalone_stages(spark, folder, profile):
         exits = by_key(eval_ops.early_exit_view(eval_ops.early_exit_return(m.record(p))))
         for key, row in exits.items():
             assert row["forty_trend"] == calls[key]["forty_trend"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_one_pass_signal_feed_equals_signal_jobs(spark, folder):
+    from tickweave.plans import batch
+
+    m = Market(spark, str(data_root() / folder))
+    cols = ["symbol", "ts", "kind", "value"]
+
+    def key(rs):
+        return sorted((r[0], r[1], r[2], None if r[3] is None else round(r[3], 9)) for r in rs)
+
+    one = key(batch._signal_feed(m).select(*cols).collect())
+    parts = key(batch.signal_union(m).select(*cols).collect())
+    assert len(one) > 0
+    assert one == parts

@@ -221,7 +221,7 @@ def _feed(df: DataFrame, kind: Column, value: Column) -> DataFrame:
     return df.select("symbol", "ts", kind.alias("kind"), value.cast("double").alias("value"))
 
 
-def signal_feed(
+def union_of_signals(
     drawdown: DataFrame,
     dip: DataFrame,
     held: DataFrame,
@@ -230,7 +230,7 @@ def signal_feed(
     surge: DataFrame,
     zones: DataFrame,
 ) -> DataFrame:
-    """Every intraday signal as (symbol, ts, kind, value, message)."""
+    """The signal jobs' outputs as one (symbol, ts, kind, value, message) table."""
     parts = [
         _feed(drawdown, F.lit("drawdown"), F.col("drawdown_pct")),
         _feed(dip, F.lit("dip"), F.col("pct_change")),
@@ -247,14 +247,114 @@ def signal_feed(
     feed = parts[0]
     for p in parts[1:]:
         feed = feed.unionByName(p)
-    message = F.concat_ws(
+    return feed.withColumn("message", signal_message())
+
+
+def signal_message() -> Column:
+    return F.concat_ws(
         " ",
         F.col("symbol"),
         F.date_format("ts", "yyyy-MM-dd HH:mm"),
         F.col("kind"),
         F.coalesce(F.format_number(F.col("value"), 4), F.lit("-")),
     )
-    return feed.withColumn("message", message)
+
+
+def _signal(cond: Column, kind, value) -> Column:
+    kind = kind if isinstance(kind, Column) else F.lit(kind)
+    return F.when(cond, F.struct(kind.alias("kind"), value.cast("double").alias("value")))
+
+
+def signal_feed(
+    bars: DataFrame,
+    rolling: DataFrame,
+    watchlist: DataFrame,
+    core: DataFrame,
+    first_bar: str = "09:31",
+) -> DataFrame:
+    """Every intraday signal in one pass over the session-partitioned bars.
+
+    One window pass adds the highest earlier high, the first bar, the minute
+    move and its running counters; session-level joins add the prior 12-day
+    high, the held flag and the forecast; each bar then yields its signals
+    as an array that is exploded.  Same rows as ``union_of_signals`` over the
+    individual signal jobs, without re-reading the bars once per signal.
+    """
+    P = F.col("prev_close")
+    t = clock(F.col("ts"))
+    t0 = parse_clock(first_bar)
+    w = by_session()
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    avg = ((F.col("open") + F.col("close") + F.col("high") + F.col("low")) / dec(4)).cast("decimal(16,4)")
+    # No P filter here: retracement tiers do not divide by P, and every
+    # signal that does is NULL, hence absent, when P is NULL or 0.
+    b = bars.withColumn("avg_x", avg)
+    prev_avg = F.lag("avg_x").over(w)
+    b = b.withColumns(
+        {
+            "prior_high": F.max("high").over(w.rowsBetween(Window.unboundedPreceding, -1)),
+            "o1_open": F.max(F.when(t == t0, F.col("open"))).over(whole),
+            "o1_low": F.max(F.when(t == t0, F.col("low"))).over(whole),
+            "o1_close": F.max(F.when(t == t0, F.col("close"))).over(whole),
+            "has_o1": F.max((t == t0).cast("int")).over(whole),
+            "move_x": F.when(prev_avg.isNull(), pct(F.col("close") - F.col("open"), P)).otherwise(
+                pct(F.col("avg_x") - prev_avg, P)
+            ),
+        }
+    )
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    b = b.withColumn("surge_count", F.sum(F.when(F.col("move_x") >= 1, 1).otherwise(0)).over(running))
+    h12 = rolling.select(*SESSION_KEYS, "high12_prior")
+    fc = core.select(*SESSION_KEYS, "buy_x", "pl_x")
+    held = watchlist.groupBy("symbol").agg(F.coalesce(F.bool_or("held"), F.lit(False)).alias("held"))
+    b = b.join(h12, SESSION_KEYS, "left").join(fc, SESSION_KEYS, "left").join(held, "symbol", "left")
+
+    chg = pct(F.col("close") - P, P)
+    dd = pct(F.col("prior_high") - F.col("low"), P)
+    move = F.col("move_x")
+    is_held = F.coalesce(F.col("held"), F.lit(False))
+    first_ok = F.col("has_o1") == 1
+    h = F.col("high12_prior")
+    s_ratio, n_ratio = ratio(F.col("o1_open"), h), ratio(F.col("low"), h)
+    tiers_ok = first_ok & h.isNotNull() & (t > t0)
+    o1 = F.col("o1_open")
+    gainer = first_ok & (F.col("prev_chg_x") > 0)
+    drop = pct(F.col("low") - o1, P)
+    near = pct(F.col("o1_close") - P, P) > dec("9.5")
+    plunge = (
+        gainer
+        & (t <= parse_clock("10:00"))
+        & (drop < dec(-3))
+        & (pct(F.col("low") - P, P) > dec(-8))
+        & (F.col("o1_low") >= dec("1.5"))
+        & (~near | (round_away(drop) < dec("-4.8")))
+    )
+    surge = (
+        gainer
+        & (t <= parse_clock("10:10"))
+        & (pct(F.col("low") - o1, P) > dec(3))
+        & (round_away(pct(o1 - P, P)) < dec(3))
+        & (pct(F.col("low") - P, P) > dec(-8))
+        & (F.col("o1_low") >= dec("1.5"))
+    )
+    low, pl, buy = F.col("low"), F.col("pl_x"), F.col("buy_x")
+    zoned = (t > parse_clock("09:41")) & buy.isNotNull() & pl.isNotNull()
+    signals = F.array(
+        _signal(dd > dec(13), "drawdown", dd),
+        _signal(chg <= dec(-6), "dip", chg),
+        _signal(is_held & (move >= 1) & (F.col("surge_count") > 1) & (chg < dec(3)), "held_surge", F.lit(None)),
+        _signal(is_held & (move <= -1) & ~((move >= 1) & (F.col("surge_count") > 1) & (chg < dec(3))), "held_plunge", F.lit(None)),
+        _signal(tiers_ok & (s_ratio > dec("0.76")) & (n_ratio < dec("0.752")), "tier1", n_ratio),
+        _signal(tiers_ok & (s_ratio < dec("0.75")) & (n_ratio < dec("0.708")), "tier2", n_ratio),
+        _signal(tiers_ok & (n_ratio < dec("0.62")), "tier3", n_ratio),
+        _signal(plunge, F.when(near, F.lit("plunge_alert")).otherwise(F.lit("plunge")), round_away(drop)),
+        _signal(surge, "surge", round_away(pct(F.col("high") - o1, P))),
+        _signal(zoned & (low <= pl), "buy_best", low),
+        _signal(zoned & (pl < low) & (low <= buy), "buy_good", low),
+    )
+    out = b.select("symbol", "ts", F.explode(F.array_compact(signals)).alias("s"))
+    out = out.select("symbol", "ts", F.col("s.kind").alias("kind"), F.col("s.value").alias("value"))
+    return out.withColumn("message", signal_message())
 
 
 def alert_recipients(recipients: DataFrame, route: str) -> DataFrame:

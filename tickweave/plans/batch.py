@@ -192,7 +192,12 @@ def buy_zone_signals(spark: SparkSession, base_dir: str, after: str = "09:41", u
 
 
 def _signal_feed(m: Market) -> DataFrame:
-    return sig_ops.signal_feed(
+    return sig_ops.signal_feed(m.bars, m.rolling, m.data.watchlist, m.forecast())
+
+
+def signal_union(m: Market) -> DataFrame:
+    """The individual signal jobs' outputs unioned; ``signal_feed`` equals it."""
+    return sig_ops.union_of_signals(
         sig_ops.intraday_drawdown(m.bars),
         sig_ops.deep_dip(m.bars),
         sig_ops.held_move_alerts(m.events),
