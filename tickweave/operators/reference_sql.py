@@ -31,6 +31,22 @@ REFERENCE_QUERIES = (
     "two_day_pullback",
     "doji_screen",
     "steady_trend",
+    "retracement_tiers",
+    "opening_plunge",
+    "opening_surge",
+    "weakest_watched",
+    "deep_retracement",
+    "pullback_then_hold",
+    "weak_to_strong",
+    "promote_gainers",
+    "qualified_symbols",
+    "recent_trading_days",
+    "flag_trading_days",
+    "missing_daily_bars",
+    "replay_universe",
+    "discover_listings",
+    "fill_unknown_names",
+    "watchlist_doji",
 )
 
 
