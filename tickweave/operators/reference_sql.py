@@ -47,6 +47,8 @@ REFERENCE_QUERIES = (
     "discover_listings",
     "fill_unknown_names",
     "watchlist_doji",
+    "ingest_minute_payloads",
+    "ingest_daily_payloads",
 )
 
 
