@@ -27,6 +27,15 @@ def pct(num: Column, base: Column) -> Column:
     return F.try_divide(num * dec(100), base)
 
 
+def pct_reported(num: Column, base: Column) -> Column:
+    """100 * num / base in DOUBLE, for reported values that decide no rule.
+
+    Used where num involves trade points carrying 11 decimals: an exact
+    decimal quotient would have to drop scale to fit 38 digits.
+    """
+    return F.when(base != 0, F.lit(100.0) * num.cast("double") / base.cast("double"))
+
+
 def ratio(num: Column, base: Column) -> Column:
     """num / base as an exact decimal; NULL when base is NULL or 0."""
     return F.try_divide(num, base)

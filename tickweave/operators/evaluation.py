@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickweave.functions.exprs import as_double, clock, dec, parse_clock, pct
+from tickweave.functions.exprs import as_double, clock, dec, parse_clock, pct, pct_reported
 from tickweave.operators.bars import priced
 from tickweave.operators.forecast import SESSION_KEYS, decode_extremes, extreme_keys
 
@@ -41,7 +41,7 @@ def buy_point_return(record: DataFrame) -> DataFrame:
         (F.col("trend") == 1) & F.col("buy_x").isNotNull() & (F.col("low") < F.col("buy_x"))
     )
     B = F.col("buy_x")
-    return s.select(*SESSION_KEYS, as_double(B).alias("buy_point"), as_double(pct(F.col("close") - B, B)).alias("ret"))
+    return s.select(*SESSION_KEYS, as_double(B).alias("buy_point"), pct_reported(F.col("close") - B, B).alias("ret"))
 
 
 def session_lows_after(bars: DataFrame, after: str = "10:00") -> DataFrame:
@@ -57,7 +57,7 @@ def late_low_return(record: DataFrame, bars: DataFrame, after: str = "10:00") ->
     b = bars.where(clock(F.col("ts")) > parse_clock(after)).select(*SESSION_KEYS, "ts", "low")
     j = b.join(s, SESSION_KEYS).where(F.col("low") == F.col("day_low"))
     B = F.col("buy_x")
-    return j.select(*SESSION_KEYS, "ts", as_double(pct(F.col("day_close") - B, B)).alias("ret"))
+    return j.select(*SESSION_KEYS, "ts", pct_reported(F.col("day_close") - B, B).alias("ret"))
 
 
 def band_breaks(record: DataFrame, bars: DataFrame, after: str = "11:00") -> DataFrame:
@@ -85,7 +85,7 @@ def trend_outcomes(record: DataFrame) -> DataFrame:
 def filled_buy_core(record: DataFrame) -> DataFrame:
     """Scored sessions that traded under the buy point after 10:00."""
     s = scored(record).where(F.col("buy_x").isNotNull() & (F.col("low_after") < F.col("buy_x")))
-    return s.withColumn("ret_x", pct(F.col("close") - F.col("buy_x"), F.col("prev_close")))
+    return s.withColumn("ret_x", pct_reported(F.col("close") - F.col("buy_x"), F.col("prev_close")))
 
 
 def filled_buy_return(record: DataFrame) -> DataFrame:
@@ -193,7 +193,7 @@ def running_return(record: DataFrame, bars: DataFrame, fill_from: str = "10:00",
         as_double(F.col("buy_x")).alias("buy_point"),
         "close",
         as_double(F.col("a_x")).alias("pred_amplitude"),
-        as_double(pct(F.col("close") - F.col("buy_x"), F.col("prev_close"))).alias("ret"),
+        pct_reported(F.col("close") - F.col("buy_x"), F.col("prev_close")).alias("ret"),
     )
 
 
@@ -209,7 +209,7 @@ def replay_scorecard(record: DataFrame) -> DataFrame:
     R = F.col("real_amplitude")
     error = F.when(closed & A.isNotNull() & R.isNotNull() & (A + R != 0), F.lit(10.0) * (A - R) / (A + R))
     filled = closed & F.col("buy_x").isNotNull() & (F.col("low_after") < F.col("buy_x"))
-    ret = pct(F.col("close") - F.col("buy_x"), F.col("prev_close"))
+    ret = pct_reported(F.col("close") - F.col("buy_x"), F.col("prev_close"))
     agg = record.groupBy("trade_date").agg(
         F.count(F.lit(1)).alias("forecasts"),
         F.count(F.when(F.col("revised") == 1, 1)).alias("flipped"),
@@ -243,12 +243,12 @@ def buy_fraction_sweep(record: DataFrame, grid=FRACTION_GRID) -> DataFrame:
     buy = F.col("pl_x") + F.col("f") * (F.col("ph_x") - F.col("pl_x"))
     j = j.withColumn("buy_f", buy)
     fill = F.coalesce(F.col("low_after") < F.col("buy_f"), F.lit(False))
-    ret = pct(F.col("close") - F.col("buy_f"), F.col("prev_close"))
+    ret = pct_reported(F.col("close") - F.col("buy_f"), F.col("prev_close"))
     agg = j.groupBy("f").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count(F.when(fill, 1)).alias("filled"),
         F.avg(F.when(fill, ret)).alias("mean_return"),
-        F.count(F.when(fill & (ret > 0), 1)).alias("wins"),
+        F.count(F.when(fill & (F.col("close") > F.col("buy_f")), 1)).alias("wins"),
     )
     return agg.select(
         F.col("f").cast("double").alias("fraction"),

@@ -49,6 +49,11 @@ REFERENCE_QUERIES = (
     "watchlist_doji",
     "ingest_minute_payloads",
     "ingest_daily_payloads",
+    "correct_forecasts",
+    "session_record_merge",
+    "amplitude_error",
+    "filled_buy_return",
+    "trend_hit_rate",
 )
 
 
@@ -56,12 +61,41 @@ def _text(name: str) -> str:
     return resources.files(SQL_PACKAGE).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
+def _uses(body: str) -> list[str]:
+    """Names listed on a leading ``-- uses: a, b`` line of a query file."""
+    first = body.lstrip().splitlines()[0] if body.strip() else ""
+    if first.startswith("-- uses:"):
+        return [x.strip() for x in first.split(":", 1)[1].split(",") if x.strip()]
+    return []
+
+
+def _strip_comments(text: str) -> str:
+    return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--")).strip()
+
+
+def _ctes(name: str, seen: list[str]) -> None:
+    for dep in _uses(_text(name)):
+        if dep not in seen:
+            _ctes(dep, seen)
+            seen.append(dep)
+
+
+def _as_statement(body: str) -> str:
+    return body if body.upper().startswith("SELECT") else f"WITH {body}"
+
+
 def reference_sql(name: str) -> str:
-    """Full statement for ``name`` over views named after the tables."""
-    shared = "\n".join(line for line in _text(SHARED).splitlines() if not line.startswith("--"))
-    body = _text(name).strip()
+    """Full statement for ``name`` over views named after the tables.  A
+    query file may start with ``-- uses: other, ...``; those queries are
+    included first as CTEs named after them."""
+    parts = [_strip_comments(_text(SHARED))]
+    deps: list[str] = []
+    _ctes(name, deps)
+    for dep in deps:
+        parts.append(f"{dep} AS ({_as_statement(_strip_comments(_text(dep)))})")
+    body = _strip_comments(_text(name))
     joiner = "\n" if body.upper().startswith("SELECT") else ",\n"
-    return f"WITH {shared.strip()}{joiner}{body}"
+    return "WITH " + ",\n".join(parts) + joiner + body
 
 
 def all_reference_sql() -> dict[str, str]:
