@@ -54,6 +54,17 @@ REFERENCE_QUERIES = (
     "amplitude_error",
     "filled_buy_return",
     "trend_hit_rate",
+    "buy_point_return",
+    "late_low_return",
+    "band_breaks",
+    "trend_outcomes",
+    "correct_trend_return",
+    "early_exit_return",
+    "mean_early_exit",
+    "confirmed_hit_counts",
+    "running_return",
+    "replay_scorecard",
+    "buy_fraction_sweep",
 )
 
 
