@@ -65,6 +65,14 @@ REFERENCE_QUERIES = (
     "running_return",
     "replay_scorecard",
     "buy_fraction_sweep",
+    "buy_point_touches",
+    "buy_zone_signals",
+    "recalibrate_forecasts",
+    "open_watch_sessions",
+    "refresh_watchlist_prices",
+    "watched_steady_matches",
+    "add_screened_to_watchlist",
+    "end_of_day_screens",
 )
 
 
