@@ -69,11 +69,6 @@ def clock(ts: Column) -> Column:
     return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
-def clock_between(ts: Column, start: str, end: str) -> Column:
-    """Bar time within [start, end], both ends included."""
-    t = clock(ts)
-    return (t >= parse_clock(start)) & (t <= parse_clock(end))
-
 
 def starts_with(symbol: Column, prefix: str) -> Column:
     return symbol.startswith(prefix)

@@ -99,9 +99,6 @@ def clean_view(bars: DataFrame) -> DataFrame:
     return bars.select(*CLEAN_COLUMNS)
 
 
-def with_clock(bars: DataFrame) -> DataFrame:
-    return bars.withColumn("tod", clock(F.col("ts")))
-
 
 def priced(bars: DataFrame) -> DataFrame:
     """Bars whose previous close can be divided by."""

@@ -44,11 +44,6 @@ def buy_point_return(record: DataFrame) -> DataFrame:
     return s.select(*SESSION_KEYS, as_double(B).alias("buy_point"), pct_reported(F.col("close") - B, B).alias("ret"))
 
 
-def session_lows_after(bars: DataFrame, after: str = "10:00") -> DataFrame:
-    """Per session: least low among bars strictly after ``after``."""
-    t = clock(F.col("ts"))
-    return bars.where(t > parse_clock(after)).groupBy(*SESSION_KEYS).agg(F.min("low").alias("low_after"))
-
 
 def late_low_return(record: DataFrame, bars: DataFrame, after: str = "10:00") -> DataFrame:
     s = scored(record).where(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickweave.functions.exprs import UNKNOWN_NAME, as_double, dec, pct, ratio, round_away
+from tickweave.functions.exprs import as_double, dec, pct, ratio, round_away
 from tickweave.operators.daily import by_symbol, at_offset
 
 SCREEN_COLS = ("open", "high", "low", "close", "prev_close", "amp_x", "chg_x")
@@ -230,7 +230,3 @@ def end_of_day_screens(base: DataFrame, listings: DataFrame, on_day: DataFrame)
 
 def screen_counts(picks: DataFrame) -> DataFrame:
     return picks.groupBy("screen").agg(F.count(F.lit(1)).alias("picks"))
-
-
-def name_or_placeholder(name: Column) -> Column:
-    return F.coalesce(name, F.lit(UNKNOWN_NAME))

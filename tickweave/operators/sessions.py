@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.exprs import clock
 from tickweave.operators.bars import close_aggs, closes_from_aggs, priced
-from tickweave.operators.evaluation import call_aggs, calls_from_aggs, lows_after_aggs
+from tickweave.operators.evaluation import call_aggs, lows_after_aggs
 from tickweave.operators.forecast import SESSION_KEYS, first_hour_aggs, opening_aggs, opening_from_aggs
 from tickweave.operators.profiles import LIVE, Profile
 
@@ -42,7 +42,3 @@ def opening_from_summary(summary: DataFrame, profile: Profile = LIVE) -> DataFra
 
 def closes_from_summary(summary: DataFrame) -> DataFrame:
     return closes_from_aggs(summary)
-
-
-def calls_from_summary(summary: DataFrame) -> DataFrame:
-    return calls_from_aggs(summary)

@@ -50,7 +50,8 @@ def run_live_tick(spark: SparkSession, base_dir: str, store_dir: str) -> None:
     frames = batch.live_tick_frames(m)
     store.append_new(frames["quarantine"], f"{store_dir}/quarantine", ["request_id", "line_no"])
     bars = frames["new_bars"].withColumn("trade_date", F.to_date("ts"))
-    store.append_new(bars, f"{store_dir}/minute_store", ["symbol", "ts"], ["trade_date"])
+    # trade_date in the key lets the anti-join prune the store to the tick's days.
+    store.append_new(bars, f"{store_dir}/minute_store", ["symbol", "trade_date", "ts"], ["trade_date"])
     store.append_new(feat_ops.move_events_view(frames["events"]), f"{store_dir}/move_events", ["symbol", "ts"])
 
 

@@ -8,7 +8,6 @@ filter push-down reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 PRICE = "decimal(12,2)"
 
@@ -67,10 +66,6 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
-    """Project a frame onto a table's documented columns and types."""
-    return df.select([F.col(c).cast(t).alias(c) for c, t in SCHEMAS[name]])
-
 
 def table_ddl(name: str) -> str:
     return ", ".join(f"{c} {t}" for c, t in SCHEMAS[name])
