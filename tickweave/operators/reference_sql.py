@@ -73,6 +73,8 @@ REFERENCE_QUERIES = (
     "watched_steady_matches",
     "add_screened_to_watchlist",
     "end_of_day_screens",
+    "move_events",
+    "held_move_alerts",
 )
 
 

@@ -33,5 +33,6 @@ SELECT m.symbol, m.ts, m.trade_date,
        WHEN CAST(s4 * 100 AS BIGINT) % 4 = 2 THEN (CAST(s4 * 100 AS BIGINT) // 4) % 2 ELSE 0 END) / 100.0 AS avg_price,
   100.0 * CAST(close - prev_close AS DOUBLE) / CAST(prev_close AS DOUBLE) AS pct_change,
   CAST(mnum AS DOUBLE) / CAST(prev_close AS DOUBLE) AS move_pct,
-  CAST(c.surge_count AS INTEGER) AS surge_count, CAST(c.plunge_count AS INTEGER) AS plunge_count
+  CAST(c.surge_count AS INTEGER) AS surge_count, CAST(c.plunge_count AS INTEGER) AS plunge_count,
+  CAST(mnum * 100 AS BIGINT) AS mnum_c, CAST(m.prev_close * 100 AS BIGINT) AS pc, m.close
 FROM mv2 m JOIN cnt c ON c.symbol = m.symbol AND c.ts = m.ts
