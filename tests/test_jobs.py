@@ -38,3 +38,14 @@ def test_live_tick_rerun_adds_nothing(spark, tmp_path):
     n = count(spark, f"{out}/minute_store")
     jobs.run_live_tick(spark, base, out)
     assert count(spark, f"{out}/minute_store") == n > 0
+
+
+def test_nightly_watchlist_version_keeps_rows(spark, tmp_path):
+    base = str(data_root() / "odd")
+    out = str(tmp_path / "store")
+    jobs.run_end_of_day(spark, base, out)
+    nxt = spark.read.parquet(f"{out}/watchlist_next")
+    wl = spark.read.parquet(f"{base}/watchlist.parquet")
+    assert nxt.count() == wl.count()
+    assert nxt.where("name IS NULL").count() == 0
+    assert sorted(nxt.columns) == sorted(wl.columns)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tickweave.functions.exprs import UNKNOWN_NAME
 from tickweave.operators import features as feat_ops
 from tickweave.operators import forecast as fc_ops
 from tickweave.operators import screens as scr_ops
@@ -28,7 +29,11 @@ def run_end_of_day(spark: SparkSession, base_dir: str, store_dir: str, on=None)
     closes = m.closes().join(F.broadcast(day.select("on_date")), F.col("trade_date") == F.col("on_date")).drop("on_date")
     store.replace_days(closes, f"{store_dir}/sessions_closed")
     prices = wl_ops.refresh_watchlist_prices(m.data.watchlist, m.closes())
-    prices.write.mode("overwrite").parquet(f"{store_dir}/watchlist_prices")
+    # The next watchlist version: refreshed prices and filled names on every
+    # row, other columns untouched.
+    refreshed = store.keyed_update(m.data.watchlist, prices, ["symbol"], ["last_price", "prev_close"])
+    named = refreshed.withColumn("name", F.coalesce("name", F.lit(UNKNOWN_NAME)))
+    named.write.mode("overwrite").parquet(f"{store_dir}/watchlist_next")
     new_daily = batch.ingest_daily_payloads(spark, base_dir, on)
     store.append_new(new_daily, f"{store_dir}/daily_loaded", ["symbol", "trade_date"])
     augmented = daily_base(batch.augmented_daily(m, on), m.calendar)
@@ -36,8 +41,6 @@ def run_end_of_day(spark: SparkSession, base_dir: str, store_dir: str, on=None)
     active = wl_ops.promote_active(activity_stats(augmented), m.data.listings, m.data.watchlist, day)
     promoted = gainers.select("symbol", "name").unionByName(active.select("symbol", "name"))
     store.append_new(promoted, f"{store_dir}/watchlist_added", ["symbol"])
-    names = wl_ops.fill_unknown_names(m.data.watchlist)
-    names.write.mode("overwrite").parquet(f"{store_dir}/watchlist_named")
     picks = scr_ops.end_of_day_screens(augmented, m.data.listings, day)
     store.append_new(picks, f"{store_dir}/picks", ["symbol", "trade_date", "screen"])
     counts = scr_ops.screen_counts(picks)
