@@ -58,3 +58,14 @@ def test_one_pass_signal_feed_equals_signal_jobs(spark, folder):
     parts = key(batch.signal_union(m).select(*cols).collect())
     assert len(one) > 0
     assert one == parts
+
+
+def test_multi_profile_summary_equals_single_profile_passes(spark):
+    from tickweave.operators import sessions as ses_ops
+
+    m = Market(spark, str(data_root() / "sf0.01"))
+    multi = ses_ops.multi_profile_summary(m.bars, list(PROFILES.values()))
+    for name, p in PROFILES.items():
+        one = ses_ops.session_summary(m.bars, p)
+        view = ses_ops.profile_view(multi, p).select(*one.columns)
+        assert sorted(map(tuple, view.collect())) == sorted(map(tuple, one.collect())), name

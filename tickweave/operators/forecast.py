@@ -21,6 +21,7 @@ from tickweave.operators.bars import priced
 from tickweave.operators.profiles import LIVE, Profile
 
 SESSION_KEYS = ["symbol", "trade_date"]
+OPENING_AGG_NAMES = ["prev_close", "open", "first_bars", "hk", "lk", "up_bars", "window_bars"]
 HOUR_COLUMNS = ["ha", "la", "hb", "lb", "falls", "rises", "bars_a", "bars_b", "hour_high", "hour_low", "hour_bars"]
 A_TYPE = "decimal(20,5)"
 MOVE_TYPE = "decimal(30,9)"

@@ -388,8 +388,13 @@ def replay_scorecard(spark: SparkSession, base_dir: str, date_from=None, date_to
 
 
 def profile_hit_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hit rates of the three parameter profiles, from one pass over the bars."""
     m = Market(spark, base_dir)
-    return eval_ops.profile_hit_rates({name: m.record(p) for name, p in PROFILES.items()})
+    multi = ses_ops.multi_profile_summary(m.bars, list(PROFILES.values()))
+    records = {
+        name: fc_ops.session_record(ses_ops.profile_view(multi, p), m.bands, p) for name, p in PROFILES.items()
+    }
+    return eval_ops.profile_hit_rates(records)
 
 
 def buy_fraction_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
