@@ -44,8 +44,9 @@ def test_nightly_watchlist_version_keeps_rows(spark, tmp_path):
     base = str(data_root() / "odd")
     out = str(tmp_path / "store")
     jobs.run_end_of_day(spark, base, out)
-    nxt = spark.read.parquet(f"{out}/watchlist_next")
+    jobs.run_end_of_day(spark, base, out)
+    nxt = spark.read.parquet(f"{out}/watchlist_versions")
     wl = spark.read.parquet(f"{base}/watchlist.parquet")
     assert nxt.count() == wl.count()
     assert nxt.where("name IS NULL").count() == 0
-    assert sorted(nxt.columns) == sorted(wl.columns)
+    assert sorted(nxt.drop("as_of").columns) == sorted(wl.columns)

@@ -33,7 +33,8 @@ def run_end_of_day(spark: SparkSession, base_dir: str, store_dir: str, on=None)
     # row, other columns untouched.
     refreshed = store.keyed_update(m.data.watchlist, prices, ["symbol"], ["last_price", "prev_close"])
     named = refreshed.withColumn("name", F.coalesce("name", F.lit(UNKNOWN_NAME)))
-    named.write.mode("overwrite").parquet(f"{store_dir}/watchlist_next")
+    dated = named.crossJoin(F.broadcast(day.select(F.col("on_date").alias("as_of"))))
+    store.replace_days(dated, f"{store_dir}/watchlist_versions", day_column="as_of")
     new_daily = batch.ingest_daily_payloads(spark, base_dir, on)
     store.append_new(new_daily, f"{store_dir}/daily_loaded", ["symbol", "trade_date"])
     augmented = daily_base(batch.augmented_daily(m, on), m.calendar)
