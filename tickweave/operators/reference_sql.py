@@ -75,6 +75,9 @@ REFERENCE_QUERIES = (
     "end_of_day_screens",
     "move_events",
     "held_move_alerts",
+    "weakest_digest",
+    "route_digests",
+    "route_alerts",
 )
 
 
