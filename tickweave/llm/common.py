@@ -53,17 +53,52 @@ def logistic(x):
     return 1.0 / (1.0 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None, ridge: float = 1e-3) -> np.ndarray:
-    """Weights (intercept last) of a ridge logistic regression by Newton steps."""
-    x = np.column_stack([x, np.ones(len(x))])
-    weight = np.ones(len(x)) if weight is None else weight
-    w = np.zeros(x.shape[1])
-    for _ in range(30):
-        p = logistic(x @ w)
-        gradient = x.T @ (weight * (p - y)) + ridge * w
-        hessian = (x * (weight * np.maximum(p * (1 - p), 1e-9))[:, None]).T @ x + ridge * np.eye(len(w))
-        step = np.linalg.solve(hessian, gradient)
-        w -= step
-        if np.abs(step).max() < 1e-8:
+def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4) -> np.ndarray:
+    """Weights (intercept last) of a ridge logistic regression by damped Newton steps."""
+    centre, spread = x.mean(0), x.std(0) + 1e-9
+    z = np.column_stack([(x - centre) / spread, np.ones(len(x))])
+    penalty = np.r_[np.full(x.shape[1], ridge), 1e-6]
+
+    def loss(w):
+        m = z @ w
+        return (np.logaddexp(0, m) - y * m).mean() + (penalty * w * w).sum() / 2
+
+    w = np.zeros(z.shape[1])
+    for _ in range(50):
+        p = logistic(z @ w)
+        gradient = z.T @ (p - y) / len(y) + penalty * w
+        hessian = (z * (p * (1 - p))[:, None]).T @ z / len(y) + np.diag(penalty)
+        step, size = np.linalg.solve(hessian, gradient), 1.0
+        while size > 1e-6 and loss(w - size * step) > loss(w):
+            size /= 2
+        w = w - size * step
+        if np.abs(size * step).max() < 1e-7:
             break
-    return w
+    return np.r_[w[:-1] / spread, w[-1] - (w[:-1] * centre / spread).sum()]
+
+
+def bounded_sample(rows: DataFrame, docs: DataFrame, label: str, labels: list, size: int) -> list[tuple[str, object]]:
+    """Up to `size` whole texts for each of `labels`: pairs of text and label.
+
+    `rows` holds doc_id and `label`.  The documents with the lowest hash of
+    their id are taken, so the choice is the same however the table is split.
+    At most ``size * len(labels)`` rows ever reach the driver or a broadcast.
+    """
+    parts = [
+        rows.filter(F.col(label) == value).select("doc_id", F.col(label).alias("__label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+        for value in labels
+    ]
+    chosen = parts[0]
+    for part in parts[1:]:
+        chosen = chosen.unionByName(part)
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").filter("text IS NOT NULL")
+    return sorted(((r["text"], r["__label"]) for r in found.toLocalIterator()), key=lambda pair: (str(pair[1]), pair[0]))
+
+
+def prior_shift(rows: DataFrame, label: str, sample: list[tuple[str, object]]) -> float:
+    """What to add to a model's log odds as its sample's class shares differ from those of `rows`."""
+    there = {r[label]: r["count"] for r in rows.groupBy(label).count().collect() if r[label] in (0, 1)}
+    drawn = [sum(y == label for _, y in sample) for label in (0, 1)]
+    if len(there) < 2 or not all(drawn):
+        return 0.0
+    return float(np.log(there[1] / there[0]) - np.log(drawn[1] / drawn[0]))

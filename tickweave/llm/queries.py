@@ -3,11 +3,49 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickweave.llm.common import table
+from tickweave.llm.common import fold, table
+from tickweave.llm.compression_quality import fit_quality, good_probability
+from tickweave.llm.language_id import fit_languages, language_of
+from tickweave.llm.personal_data import BASE_KINDS, find_personal_data, span_text
 from tickweave.llm.quality_rules import quality_rules
+from tickweave.llm.toxicity import fit_toxicity, toxic_probability
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base counts, fertility measures and verdict of every document."""
     return quality_rules(table(spark, data_dir, "documents")).select("doc_id", "quality.*")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned outside the held-out fifth."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    model = fit_toxicity(docs, labels.filter(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), toxic_probability(model).alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned outside the held-out fifth."""
+    docs = table(spark, data_dir, "documents")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    found = docs.select("doc_id", held_out.alias("held_out"), language_of(fit_languages(docs.filter(~held_out))).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.near")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned outside the held-out quarter."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    model = fit_quality(docs, labels.filter(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), good_probability(model).alias("score")).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts by kind, places, and a digest of the base kinds."""
+    found = find_personal_data(table(spark, data_dir, "documents").select("doc_id", "text"))
+    base = F.filter("spans", lambda s: s["kind"].isin(BASE_KINDS))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(span_text(base).cast("binary"), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
