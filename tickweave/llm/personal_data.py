@@ -24,6 +24,7 @@ class Kind(NamedTuple):
     """A sort of personal data."""
 
     name: str
+    needs: str  # signs of which a text must hold one: a quick test before the pattern
     pattern: str
     valid: Callable[[Column], Column]
     context: str | None = None  # words that must be near; None: needs none
@@ -66,14 +67,14 @@ def _anything(match: Column) -> Column:
 
 #: The first four are the base kinds; they need no context.
 KINDS = [
-    Kind("email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", _anything, None, "<EMAIL>"),
-    Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _ip, None, "<IP>"),
-    Kind("card", r"[0-9](?:[ -]?[0-9])++", _card, None, "<CARD>"),
-    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _phone, None, "<PHONE>"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", _iban, None, "<IBAN>"),
-    Kind("local_phone", r"(?<![0-9+(-])\(?[0-9]{2,5}\)?[ /-][0-9](?:[ -]?[0-9]){4,10}+(?![0-9])", lambda m: F.length(_digits(m)).between(7, 12), "phone|tel|call|mobile|fax|telefon|téléphone|teléfono|móvil|handy", "<PHONE>"),
-    Kind("id_number", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _anything, "ssn|social security|id number|passport|ausweis|sécurité sociale|dni|pasaporte", "<ID>"),
-    Kind("secret", r"(?i)(?<![A-Za-z0-9])(?:(?:password|passwd|secret|token|api_key)\s?[=:]\s?[\"']?[A-Za-z0-9_/+.-]{8,}+[\"']?|(?-i:AKIA[A-Z0-9]{16})(?![A-Za-z0-9]))", _anything, None, "<SECRET>"),
+    Kind("email", "@", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", _anything, None, "<EMAIL>"),
+    Kind("ip", "0-9", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _ip, None, "<IP>"),
+    Kind("card", "0-9", r"[0-9](?:[ -]?[0-9])++", _card, None, "<CARD>"),
+    Kind("phone", "+", r"\+[0-9][ ().0-9-]+[0-9]", _phone, None, "<PHONE>"),
+    Kind("iban", "0-9", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", _iban, None, "<IBAN>"),
+    Kind("local_phone", "0-9", r"(?<![0-9+(-])\(?[0-9]{2,5}\)?[ /-][0-9](?:[ -]?[0-9]){4,10}+(?![0-9])", lambda m: F.length(_digits(m)).between(7, 12), "phone|tel|call|mobile|fax|telefon|téléphone|teléfono|móvil|handy", "<PHONE>"),
+    Kind("id_number", "0-9", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _anything, "ssn|social security|id number|passport|ausweis|sécurité sociale|dni|pasaporte", "<ID>"),
+    Kind("secret", "=:K", r"(?i)(?<![A-Za-z0-9])(?:(?:password|passwd|secret|token|api_key)\s?[=:]\s?[\"']?[A-Za-z0-9_/+.-]{8,}+[\"']?|(?-i:AKIA[A-Z0-9]{16})(?![A-Za-z0-9]))", _anything, None, "<SECRET>"),
 ]
 BASE_KINDS = [k.name for k in KINDS[:4]]
 
@@ -109,8 +110,11 @@ def find_personal_data(docs: DataFrame, text: str = "text", kinds: list[Kind] =
     Null and empty texts have none, repeated rows equal ones.  A column `spans`
     in `docs` is replaced.
     """
-    plain = F.translate(F.coalesce(F.col(text), F.lit("")), MARK, "\x02")  # no pattern matches either sign
-    marked = docs.select("*", *[F.regexp_replace(plain, k.pattern, f"{MARK}$0{MARK}").alias(f"__{k.name}") for k in kinds])
+    plain = F.replace(F.coalesce(F.col(text), F.lit("")), F.lit(MARK), F.lit("\x02"))  # no pattern matches either sign
+    holds = {n: F.contains("__plain", F.lit(n)) if len(n) == 1 else F.col("__plain").rlike(f"[{n}]") for n in {k.needs for k in kinds}}
+    tested = docs.select("*", plain.alias("__plain")).select("*", *[test.alias(f"__holds {n}") for n, test in holds.items()])
+    mark = [F.when(F.col(f"`__holds {k.needs}`"), F.regexp_replace("__plain", k.pattern, f"{MARK}$0{MARK}")).otherwise("").alias(f"__{k.name}") for k in kinds]
+    marked = tested.select(*docs.columns, *mark)
     found = marked.select(*docs.columns, *[find_kind(F.col(f"__{k.name}"), k).alias(f"__{k.name}") for k in kinds])
     order = F.create_map(*[x for i, k in enumerate(kinds) for x in (F.lit(k.name), F.lit(i))])
     spans = F.array_sort(F.transform(F.concat(*[F.col(f"__{k.name}") for k in kinds]), lambda s: F.struct(s["start"], order[s["kind"]].alias("rank"), s["end"], s["kind"])))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tickweave.llm.common import fold, table
 from tickweave.llm.compression_quality import fit_quality, good_probability
 from tickweave.llm.language_id import fit_languages, language_of
+from tickweave.llm.nearest_vectors import nearest_vectors
 from tickweave.llm.personal_data import BASE_KINDS, find_personal_data, span_text
 from tickweave.llm.quality_rules import quality_rules
+from tickweave.llm.source_mixing import mix_sources
 from tickweave.llm.toxicity import fit_toxicity, toxic_probability
 
 
@@ -49,3 +51,23 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(span_text(base).cast("binary"), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
+
+
+#: The hot crawl stands beside the curated sources; languages get fixed shares in both.
+CRAWLED = ["src0"]
+MIX_WEIGHTS = {("crawl",): 0.4, ("curated",): 0.6} | {(d, lang): w for d in ("crawl", "curated") for lang, w in {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}.items()}
+
+
+def with_domain(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("domain", F.when(F.col("source").isin(CRAWLED), "crawl").otherwise("curated"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of a training mixture, with how often each is taken."""
+    docs = with_domain(table(spark, data_dir, "documents"))
+    return mix_sources(docs, ["domain", "lang", "source"], MIX_WEIGHTS).select("doc_id", "domain", "lang", "source", "copies")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth id."""
+    return nearest_vectors(table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
