@@ -11,6 +11,7 @@ from tickweave.llm.language_id import fit_languages, language_of
 from tickweave.llm.nearest_vectors import nearest_vectors
 from tickweave.llm.personal_data import BASE_KINDS, find_personal_data, span_text
 from tickweave.llm.quality_rules import quality_rules
+from tickweave.llm.sentence_pieces import decode_pieces, encode_pieces, read_model
 from tickweave.llm.source_mixing import mix_sources
 from tickweave.llm.toxicity import fit_toxicity, toxic_probability
 
@@ -71,3 +72,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors to every twentieth id."""
     return nearest_vectors(table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, with whether decoding restores its text."""
+    model = read_model()
+    encoded = table(spark, data_dir, "documents").select("doc_id", "text", encode_pieces("text", model).alias("ids"))
+    restored = decode_pieces("ids", model) == F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", restored.alias("restored"))
