@@ -9,6 +9,7 @@ from tickweave.llm.common import fold, table
 from tickweave.llm.compression_quality import fit_quality, good_probability
 from tickweave.llm.language_id import fit_languages, language_of
 from tickweave.llm.nearest_vectors import nearest_vectors
+from tickweave.llm.ngram_join import near_duplicates
 from tickweave.llm.personal_data import BASE_KINDS, find_personal_data, span_text
 from tickweave.llm.quality_rules import quality_rules
 from tickweave.llm.sentence_pieces import decode_pieces, encode_pieces, read_model
@@ -80,3 +81,8 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = table(spark, data_dir, "documents").select("doc_id", "text", encode_pieces("text", model).alias("ids"))
     restored = decode_pieces("ids", model) == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", restored.alias("restored"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate component of every document."""
+    return near_duplicates(table(spark, data_dir, "documents"))
