@@ -10,6 +10,7 @@ from tickweave.llm.compression_quality import fit_quality, good_probability
 from tickweave.llm.language_id import fit_languages, language_of
 from tickweave.llm.nearest_vectors import nearest_vectors
 from tickweave.llm.ngram_join import near_duplicates
+from tickweave.llm.passage_dedup import remove_repeats
 from tickweave.llm.personal_data import BASE_KINDS, find_personal_data, span_text
 from tickweave.llm.quality_rules import quality_rules
 from tickweave.llm.sentence_pieces import decode_pieces, encode_pieces, read_model
@@ -86,3 +87,15 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of every document."""
     return near_duplicates(table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to repeated passages, and a digest of what stays."""
+    cut = remove_repeats(table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.coalesce(F.array_size("spans"), F.lit(0)).cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
