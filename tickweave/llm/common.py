@@ -102,3 +102,13 @@ def prior_shift(rows: DataFrame, label: str, sample: list[tuple[str, object]]) -
     if len(there) < 2 or not all(drawn):
         return 0.0
     return float(np.log(there[1] / there[0]) - np.log(drawn[1] / drawn[0]))
+
+
+def halves(sample: list[tuple[str, object]]) -> tuple[list, list]:
+    """Every other text of each label, and the rest."""
+    parts: tuple[list, list] = ([], [])
+    turn: dict[object, int] = {}
+    for pair in sample:
+        turn[pair[1]] = turn.get(pair[1], 1) ^ 1
+        parts[turn[pair[1]]].append(pair)
+    return parts

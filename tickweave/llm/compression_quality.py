@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.llm.common import bounded_sample, fit_logistic, logistic, prior_shift
+from tickweave.llm.common import bounded_sample, fit_logistic, halves, logistic, prior_shift
 
 LEVEL = 3
 DICTIONARY_BYTES = 96 * 1024
@@ -60,7 +60,8 @@ def fit(sample: list[tuple[str, int]]) -> CompressionModel:
 
     Every other text goes to the dictionaries, the rest to the calibration.
     """
-    build, calibrate = sample[::2], sample[1::2] or sample
+    build, calibrate = halves(sample)
+    calibrate = calibrate or sample
     good, bad = (build_dictionary([t for t, y in build if y == label]) for label in (1, 0))
     labels = np.array([y for _, y in calibrate], float)
     if len(set(labels)) < 2:  # nothing to tell apart

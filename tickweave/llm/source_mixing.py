@@ -57,13 +57,13 @@ def leaf_budgets(leaves: DataFrame, depth: int, weights: dict[tuple[str, ...], f
         nodes = leaves.groupBy(node.alias("path")).agg((F.sum("tokens") * max_epochs).cast("double").alias("capacity"))
         weight = F.coalesce(F.create_map(*given)[F.col("path")], F.lit(1.0)) if given else F.lit(1.0)
         nodes = nodes.withColumn("parent", F.slice("path", 1, i - 1) if i > 1 else F.array().cast("array<string>")).withColumn("weight", weight)
-        nodes = nodes.filter("weight > 0 AND capacity > 0")
+        usable = "weight > 0 AND capacity > 0"
         if granted is None:
             total = F.sum("capacity").over(Window.partitionBy("parent")) * (budget_share / max_epochs)
-            granted = share_budget(nodes.withColumn("budget", total), F.col("budget"))
+            granted = share_budget(nodes.withColumn("budget", total).filter(usable), F.col("budget"))
         else:
             parents = granted.select(F.col("path").alias("parent"), F.col("granted").alias("budget"))
-            granted = share_budget(nodes.join(parents, "parent"), F.col("budget"))
+            granted = share_budget(nodes.filter(usable).join(parents, "parent"), F.col("budget"))
         granted = granted.select("path", "granted")
     return granted
 

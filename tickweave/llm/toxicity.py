@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.llm.common import bounded_sample, fit_logistic, logistic, prior_shift
+from tickweave.llm.common import bounded_sample, fit_logistic, halves, logistic, prior_shift
 
 #: Stems known beforehand; learned ones join them.
 INSULTS = ["idiot", "moron", "stupid", "scum", "worthless", "pathetic", "disgusting", "loser", "trash"]
@@ -127,10 +127,12 @@ def fit(sample: list[tuple[str, int]]) -> ToxicityModel:
     known = {s: 1.5 for s in INSULTS}
     if len({y for _, y in sample}) < 2:
         return ToxicityModel(known, [2.0, 0.5, -2.0])
-    insults = known | learn_stems(sample[::2])
+    build, calibrate = halves(sample)
+    calibrate = calibrate if len({y for _, y in calibrate}) == 2 else sample
+    insults = known | learn_stems(build)
     grammar = Grammar(insults)
-    x = np.array([grammar.features(t) for t, _ in sample[1::2]])
-    return ToxicityModel(insults, fit_logistic(x, np.array([y for _, y in sample[1::2]], float)).tolist())
+    x = np.array([grammar.features(t) for t, _ in calibrate])
+    return ToxicityModel(insults, fit_logistic(x, np.array([y for _, y in calibrate], float)).tolist())
 
 
 def toxic_probability(model: ToxicityModel, text: str | Column = "text") -> Column:
