@@ -7,8 +7,11 @@ only equality counts, so a digit may be any fixed part of the string:
 
 1. 64 bytes at a place that the string itself selects.  Neighbouring strings
    mostly select the same place, so one row stands for a run of them.
-2. All bytes that a run's strings span.  Equal runs are repeated as a whole.
-3. Where runs share the first digit but not the second, each string's bytes.
+2. The bytes common to up to eight neighbours, counted from that place.
+3. Each single string's own bytes.
+
+In every pass, runs that agree in all bytes they span are repeated as a whole;
+only runs that share the digit but not the rest are split for the next pass.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ LENGTH = 200
 DIGIT = 64
 #: Places among which a string selects its first digit.
 PLACES = LENGTH - DIGIT + 1
+#: Strings in a run of the second and third pass.
+SPLITS = (8, 1)
 #: Strings handled at a time within one text.
 PIECE = 1 << 20
 #: Rows up to which a table is broadcast instead of shuffling the texts (about 60 bytes each).
@@ -58,8 +63,8 @@ def selected_places(values: np.ndarray) -> np.ndarray:
     return (low - (np.minimum(ahead[:count], behind[PLACES - 1 : PLACES - 1 + count]) & low)).astype(np.int64)
 
 
-def runs_of(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Runs of strings that select one place: first start, number, first and second digit."""
+def runs_of(data: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of strings that select one place: packed run, first digit, and hash of all bytes spanned."""
     for begin in range(0, len(data) - LENGTH + 1, PIECE):
         part = data[begin : begin + PIECE + LENGTH - 1]
         hashes = Hashes(part)
@@ -68,36 +73,59 @@ def runs_of(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
         places = selected_places(digits)
         first = np.flatnonzero(np.diff(places, prepend=-1))
         number = np.diff(first, append=len(places))
-        yield first + begin, number, digits[places[first]], hashes.of(first, first + number - 1 + LENGTH)
+        place = places[first]
+        yield packed(first + begin, place - first, number), digits[place], hashes.of(first, first + number - 1 + LENGTH)
+
+
+def packed(first: np.ndarray, ahead: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """A run in one number: its first start, how far ahead its place lies, and how many starts it has."""
+    return first << 16 | ahead << 8 | number
+
+
+def split_runs(data: np.ndarray, runs: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """The runs cut into pieces of up to `size` strings, as `runs_of` gives them.
+
+    Cuts lie at multiples of `size` before the place, so equal strings fall in
+    pieces that are cut alike; the digit is what all strings of such a piece share.
+    """
+    first, ahead, number = runs >> 16, runs >> 8 & 255, runs & 255
+    at = np.repeat(np.arange(len(runs)), number)
+    step = np.arange(len(at)) - np.repeat(np.cumsum(number) - number, number)
+    back = ahead[at] - step  # how far each start lies before its place; below 0 it lies behind
+    group = back // size
+    head = np.flatnonzero((np.diff(at, prepend=-1) != 0) | (np.diff(group, prepend=group[:1] + 1) != 0))
+    start, count = first[at[head]] + step[head], np.diff(head, append=len(at))
+    place = first[at[head]] + ahead[at[head]]
+    hashes = Hashes(data)
+    core = place - group[head] * size
+    return packed(start, back[head], count), hashes.of(core, core - size + 1 + LENGTH), hashes.of(start, start + count - 1 + LENGTH)
 
 
 def as_bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
 
 
-def all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, parts = [], []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            for run in runs_of(as_bytes(text)):
-                parts.append(run)
-                ids.append(np.full(len(run[0]), doc_id, np.int64))
-        if parts:
-            first, number, digit, context = (np.concatenate(x) for x in zip(*parts))
-            columns = [np.concatenate(ids), first << 8 | number, digit.view(np.int64), context.view(np.int64)]
-            yield pa.record_batch([pa.array(c) for c in columns], ["doc_id", "run", "digit", "context"])
-
-
-def strings_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each string of the listed runs with two hashes of all its bytes."""
-    for batch in batches:
-        for doc_id, text, runs in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["runs"].to_pylist()):
-            data, runs = as_bytes(text), np.array(runs, np.int64)
-            first, number = runs >> 8, runs & 255
-            starts = np.repeat(first - np.r_[0, np.cumsum(number)[:-1]], number) + np.arange(number.sum())
-            hashes = Hashes(data)
-            whole, half = hashes.of(starts, starts + LENGTH), hashes.of(starts, starts + LENGTH // 2)
-            yield pa.record_batch([pa.array(np.full(len(starts), doc_id)), pa.array(starts), pa.array(whole.view(np.int64)), pa.array(half.view(np.int64))], ["doc_id", "start", "whole", "half"])
+RUNS = "doc_id long, run long, digit long, context long"
+
+
+def run_rows(size: int | None):
+    """Function from documents to the rows of `RUNS`: all runs, or pieces of the runs listed in `runs`."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, parts = [], []
+            listed = batch["runs"].to_pylist() if size else [None] * len(batch)
+            for doc_id, text, runs in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), listed):
+                data = as_bytes(text)
+                for part in [split_runs(data, np.array(runs, np.int64), size)] if size else runs_of(data):
+                    parts.append(part)
+                    ids.append(np.full(len(part[0]), doc_id, np.int64))
+            if parts:
+                run, digit, context = (np.concatenate(x) for x in zip(*parts))
+                columns = [np.concatenate(ids), run, digit.view(np.int64), context.view(np.int64)]
+                yield pa.record_batch([pa.array(c) for c in columns], ["doc_id", "run", "digit", "context"])
+
+    return rows
 
 
 def with_texts(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
@@ -107,19 +135,21 @@ def with_texts(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """`doc_id` and `spans`, sorted [start, end) pairs of bytes, that may overlap, covered by repeated strings."""
-    runs = stage(docs.mapInArrow(all_runs, "doc_id long, run long, digit long, context long"))
-    again = runs.groupBy("digit").count().filter("count > 1").select("digit")
-    runs = stage(runs.join(again, "digit", "left_semi"))
-    contexts = runs.groupBy("digit", "context").agg(F.count("*").alias("n"), F.first("doc_id").alias("doc_id"), F.first("run").alias("run"))
-    contexts = stage(contexts)
-    whole = runs.join(contexts.filter("n > 1").select("digit", "context"), ["digit", "context"], "left_semi")
-    whole = whole.select("doc_id", F.shiftright("run", 8).alias("start"), (F.shiftright("run", 8) + F.col("run").bitwiseAND(255) - 1 + LENGTH).alias("end"))
-    mixed = contexts.groupBy("digit").agg(F.count("*").alias("contexts"), F.min("n").alias("least")).filter("contexts > 1 AND least = 1").select("digit")
-    opened = contexts.join(mixed, "digit", "left_semi").groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
-    strings = stage(with_texts(docs, stage(opened), "inner").mapInArrow(strings_of, "doc_id long, start long, whole long, half long"))
-    twice = strings.groupBy("whole", "half").count().filter("count > 1").select("whole", "half")
-    single = strings.join(twice, ["whole", "half"], "left_semi").select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
-    return whole.union(single).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias("spans"))
+    rows, found = docs.mapInArrow(run_rows(None), RUNS), []
+    for size in (*SPLITS, 0):
+        runs = stage(rows)
+        again = runs.groupBy("digit").count().filter("count > 1").select("digit")
+        runs = stage(runs.join(again, "digit", "left_semi"))
+        contexts = stage(runs.groupBy("digit", "context").agg(F.count("*").alias("n"), F.first("doc_id").alias("doc_id"), F.first("run").alias("run")))
+        whole = runs.join(contexts.filter("n > 1").select("digit", "context"), ["digit", "context"], "left_semi")
+        start = F.shiftright("run", 16)
+        found.append(whole.select("doc_id", start.alias("start"), (start + F.col("run").bitwiseAND(255) - 1 + LENGTH).alias("end")))
+        if size:
+            mixed = contexts.groupBy("digit").agg(F.count("*").alias("contexts"), F.min("n").alias("least")).filter("contexts > 1 AND least = 1").select("digit")
+            opened = contexts.join(mixed, "digit", "left_semi").groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
+            rows = with_texts(docs, stage(opened), "inner").mapInArrow(run_rows(size), RUNS)
+    spans = found[0].union(found[1]).union(found[2])
+    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias("spans"))
 
 
 def merge_spans(spans: list[list[int]]) -> list[tuple[int, int]]:
