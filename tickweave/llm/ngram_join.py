@@ -124,6 +124,27 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
     return np.sort(kept.select("shingle").toArrow()["shingle"].to_numpy().astype(np.int64).view(np.uint64))
 
 
+def profile(grams: np.ndarray) -> bytes:
+    """Counts of the shingles by the first bits of their hash, one byte each.
+
+    There is about one count for every two to four shingles.  The smaller counts
+    of two sets add up to at least their overlap, which rules out most pairs
+    before any set is sent.  Empty where a count does not fit.
+    """
+    bits = max(1, len(grams).bit_length() - 2)
+    counts = np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else b""
+
+
+def may_match(a: bytes, b: bytes, sizes: int) -> bool:
+    """Whether sets with these profiles and this sum of sizes can reach the threshold."""
+    if not a or not b:
+        return True
+    x, y = sorted((np.frombuffer(a, np.uint8).astype(np.int64), np.frombuffer(b, np.uint8).astype(np.int64)), key=len)
+    y = y.reshape(len(x), -1).sum(1)
+    return 7 * int(np.minimum(x, y).sum()) >= 3 * sizes
+
+
 def leading_sets(docs: DataFrame, common: np.ndarray) -> DataFrame:
     """Of each document its set's size and signature, and the shingles that lead its set."""
     data = docs.sparkSession.sparkContext.broadcast(common)
@@ -133,11 +154,12 @@ def leading_sets(docs: DataFrame, common: np.ndarray) -> DataFrame:
         maybe = np.zeros(1 << 20, bool)  # by the first 20 bits; spares most searches
         maybe[usual >> np.uint64(44)] = True
         for batch in batches:
-            sizes, first, second, leads = [], [], [], []
+            sizes, first, second, profiles, leads = [], [], [], [], []
             for text in batch["text"].to_pylist():
                 grams = shingles(text)
                 n = len(grams)
                 a, b = signature(grams)
+                profiles.append(profile(grams))
                 late = maybe[grams >> np.uint64(44)]
                 if late.any():
                     at = np.flatnonzero(late)
@@ -149,9 +171,9 @@ def leading_sets(docs: DataFrame, common: np.ndarray) -> DataFrame:
                 leads.append(grams[: n - (3 * n + 3) // 4 + 1].view(np.int64))
             offsets = np.cumsum([0, *map(len, leads)])
             lead_column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *leads])))
-            yield pa.record_batch([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()), lead_column], ["doc_id", "n_shingles", "first", "second", "lead"])
+            yield pa.record_batch([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()), pa.array(profiles, pa.binary()), lead_column], ["doc_id", "n_shingles", "first", "second", "profile", "lead"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lead, "doc_id long, n_shingles long, first long, second long, lead array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lead, "doc_id long, n_shingles long, first long, second long, profile binary, lead array<long>")
 
 
 def walk_tree(own: np.ndarray, partners: list[np.ndarray]) -> Iterator[int]:
@@ -183,8 +205,25 @@ def walk_tree(own: np.ndarray, partners: list[np.ndarray]) -> Iterator[int]:
             yield i
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those `pairs` (a, b) whose sets (`node`, `grams`) reach the threshold."""
+def possible_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """`pairs` (a, b) without those that their sizes and profiles rule out."""
+    left, right = (nodes.select(F.col("node").alias(s), F.col("n").alias(f"n_{s}"), F.col("profile").alias(f"profile_{s}")) for s in "ab")
+    close = "4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)"
+
+    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch[c].to_pylist() for c in ("profile_a", "profile_b", "sizes")))
+            kept = pa.array([may_match(*row) for row in rows], pa.bool_())
+            yield batch.select(["a", "b"]).filter(kept)
+
+    sized = pairs.join(left, "a").join(right, "b").filter(close)
+    return sized.select("a", "b", "profile_a", "profile_b", (F.col("n_a") + F.col("n_b")).alias("sizes")).mapInArrow(filtered, "a long, b long")
+
+
+def similar_pairs(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those `pairs` (a, b) of `nodes` whose sets reach the threshold."""
+    pairs = stage(possible_pairs(pairs, nodes))
+    sets = stage(full_sets(docs, pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")))
     sizes = pairs.groupBy("a").agg(F.ceil(F.count("*") / TREE).cast("int").alias("trees"))
     owners = sets.join(sizes, sets["node"] == sizes["a"]).select("a", F.explode(F.sequence(F.lit(1), "trees")).alias("tree"), F.lit(None).cast("long").alias("b"), "grams")
     placed = pairs.join(sizes, "a").select("a", "b", (F.pmod(F.xxhash64("b"), "trees") + 1).cast("int").alias("tree"))
@@ -240,24 +279,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     sets = stage(leading_sets(docs, common_shingles(docs)))
     copies = ["first", "second", "n_shingles"]
-    distinct = sets.filter("n_shingles > 0").groupBy(*copies).agg(F.min("doc_id").alias("node"), F.min_by("lead", "doc_id").alias("lead"))
-    branches = distinct.select("node", F.col("n_shingles").alias("n"), F.explode("lead").alias("shingle"))
-    branch = Window.partitionBy("shingle")
-    shared = stage(branches.withColumn("least", F.min("node").over(branch)).withColumn("most", F.max("node").over(branch)).filter("least < most").drop("most"))
-    grams = stage(full_sets(docs, shared.select("node").distinct()))
+    firsts = sets.filter("n_shingles > 0").groupBy(*copies).agg(F.min("doc_id").alias("node"))
+    distinct = sets.join(firsts.select("node"), sets["doc_id"] == F.col("node")).dropDuplicates(["node"])
+    distinct = stage(distinct.select("node", F.col("n_shingles").alias("n"), "profile", "lead"))
+    nodes = distinct.select("node", "n", "profile")
 
-    sizes = shared.select(F.col("node").alias("least"), F.col("n").alias("least_n")).distinct()
-    stars = shared.filter("node <> least").select("least", "node", "n").distinct().join(sizes, "least")
-    stars = stars.filter("4 * least(n, least_n) >= 3 * greatest(n, least_n)").select(F.col("least").alias("a"), F.col("node").alias("b"))
-    links = stage(similar_pairs(stage(stars), grams))
+    branch = Window.partitionBy("shingle")
+    branches = distinct.select("node", F.explode("lead").alias("shingle"))
+    shared = branches.withColumn("least", F.min("node").over(branch)).withColumn("most", F.max("node").over(branch))
+    shared = stage(shared.filter("least < most").drop("most"))
+    stars = shared.filter("node <> least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
+    links = stage(similar_pairs(stars, nodes, docs))
     groups = star_components(links)
 
-    placed = shared.join(groups, "node", "left").select("shingle", "node", "n", F.coalesce("component", "node").alias("component"))
-    mixed = placed.withColumn("low", F.min("component").over(branch)).withColumn("high", F.max("component").over(branch)).filter("low < high")
-    mixed = stage(mixed.drop("low", "high"))
-    left, right = (mixed.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "component")]) for side in "ab")
-    apart = left.join(right, "shingle").filter("node_a < node_b AND component_a <> component_b AND 4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
-    more = similar_pairs(stage(apart.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()), grams)
+    placed = shared.join(groups, "node", "left").select("shingle", "node", F.coalesce("component", "node").alias("component"))
+    mixed = placed.withColumn("low", F.min("component").over(branch)).withColumn("high", F.max("component").over(branch))
+    mixed = stage(mixed.filter("low < high").drop("low", "high"))
+    left, right = (mixed.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "component")]) for side in "ab")
+    apart = left.join(right, "shingle").filter("node_a < node_b AND component_a <> component_b")
+    more = similar_pairs(apart.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct(), nodes, docs)
     groups = star_components(links.union(more))
 
     members = sets.filter("n_shingles > 0").groupBy(*copies).agg(F.min("doc_id").alias("node")).join(groups, "node", "left")

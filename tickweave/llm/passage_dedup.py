@@ -91,7 +91,7 @@ def split_runs(data: np.ndarray, runs: np.ndarray, size: int) -> tuple[np.ndarra
     first, ahead, number = runs >> 16, runs >> 8 & 255, runs & 255
     at = np.repeat(np.arange(len(runs)), number)
     step = np.arange(len(at)) - np.repeat(np.cumsum(number) - number, number)
-    back = ahead[at] - step  # how far each start lies before its place; below 0 it lies behind
+    back = ahead[at] - step  # how far each start lies before its place
     group = back // size
     head = np.flatnonzero((np.diff(at, prepend=-1) != 0) | (np.diff(group, prepend=group[:1] + 1) != 0))
     start, count = first[at[head]] + step[head], np.diff(head, append=len(at))
