@@ -70,14 +70,15 @@ def latest_deliveries(minute_bars: DataFrame) -> DataFrame:
     return latest.select("symbol", "ts", "trade_date", *BAR_VALUES)
 
 
-def previous_by_day(daily: DataFrame, calendar: DataFrame) -> DataFrame:
+def previous_by_day(daily: DataFrame, calendar: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """(symbol, trade_date) -> the symbol's daily bar on the trading day before.
 
     ``daily`` is ``daily_base`` output.  Each bar fans out to the calendar days
     that follow it up to the next trading day (weekends and holidays included),
-    so consumers join on their own trade_date.
+    so consumers join on their own trade_date.  ``dates`` as in
+    ``previous_day_map``.
     """
-    days = previous_day_map(calendar)
+    days = previous_day_map(calendar, dates)
     return daily.join(F.broadcast(days), daily.trade_date == days.prev_date).select(
         "symbol",
         F.col("day").alias("trade_date"),

@@ -46,22 +46,25 @@ def resolve_day(calendar: DataFrame, on=None) -> DataFrame:
     )
 
 
-# Calendar days past the last trading day that still map to it.
-MAP_HORIZON_DAYS = 366
+# Calendar days past the last trading day that always map to it.
+MAP_HORIZON_DAYS = 30
 
 
-def previous_day_map(calendar: DataFrame) -> DataFrame:
-    """Every calendar day from the first trading day to a year after the last,
+def previous_day_map(calendar: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+    """Every calendar day from the first trading day to a month after the last,
     with the trading day strictly before it (prev_date, prev_idx).
 
-    Joining on a plain calendar day keeps bar tables partitioned by
-    (symbol, trade_date); a feed running more than a year past its calendar
-    gets NULL previous days, which the calendar loader must prevent.
+    ``dates`` (column day) adds the days of a feed that runs further ahead of
+    its calendar, so that every bar finds its previous trading day.  Joining on
+    a plain calendar day keeps bar tables partitioned by (symbol, trade_date).
     """
     bounds = calendar.agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi"))
     days = bounds.select(
         F.explode(F.sequence("lo", F.date_add("hi", MAP_HORIZON_DAYS))).alias("day")
     )
+    if dates is not None:
+        ahead = dates.join(F.broadcast(bounds), F.col("day") > F.date_add("hi", MAP_HORIZON_DAYS)).select("day")
+        days = days.union(ahead.distinct())
     marked = days.join(calendar, days.day == calendar.trade_date, "left")
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     return marked.select(

@@ -245,6 +245,7 @@ def buy_fraction_sweep(record: DataFrame, grid=FRACTION_GRID) -> DataFrame:
         F.avg(F.when(fill, ret)).alias("mean_return"),
         F.count(F.when(fill & (F.col("close") > F.col("buy_f")), 1)).alias("wins"),
     )
+    agg = F.broadcast(fr).join(agg, "f", "left").fillna(0, ["sessions", "filled", "wins"])
     return agg.select(
         F.col("f").cast("double").alias("fraction"),
         F.col("sessions").cast("bigint").alias("sessions"),
@@ -258,35 +259,37 @@ def fit_range_coefficients(record: DataFrame, bands: DataFrame) -> DataFrame:
     """Least-squares RANGE coefficient per band with the deviation term fixed.
 
     For band b, x = 0.7*amplitude and y = R - 0.3*rise_coef; the fit is
-    sum(xy)/sum(xx) and the squared error at c is c^2 sum(xx) - 2c sum(xy) +
-    sum(yy), so one exact decimal aggregate gives both RMSEs.
+    sum(xy)/sum(xx).  The errors are averages of squared residuals, taken in a
+    second pass with the fitted value joined back.
     """
     t = scored(record).select("amp_x", "range_band", "rise_coef", "real_amplitude")
     t = t.where(F.col("range_band").isNotNull() & F.col("rise_coef").isNotNull() & F.col("real_amplitude").isNotNull())
     x = (dec("0.7") * F.col("amp_x")).cast("decimal(20,4)")
     y = (F.col("real_amplitude").cast("decimal(20,2)") - dec("0.3") * F.col("rise_coef")).cast("decimal(20,4)")
-    sums = t.select(F.col("range_band").alias("band_id"), x.alias("x"), y.alias("y")).groupBy("band_id").agg(
+    points = t.select(F.col("range_band").alias("band_id"), x.alias("x"), y.alias("y"))
+    sums = points.groupBy("band_id").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"),
         F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.sum(F.col("y") * F.col("y")).alias("syy"),
     )
     rng = bands.where(F.col("kind") == "RANGE").select("band_id", F.col("coefficient").cast("double").alias("current"))
     j = rng.join(sums, "band_id", "left")
-    sxx, sxy, syy, n = (F.col(c).cast("double") for c in ("sxx", "sxy", "syy", "sessions"))
-    fitted = F.when(sxx != 0, sxy / sxx)
+    sxx, sxy = (F.col(c).cast("double") for c in ("sxx", "sxy"))
+    j = j.withColumn("fitted", F.when(sxx != 0, sxy / sxx))
 
     def rmse(c):
-        return F.when(n > 0, F.sqrt(F.greatest(F.lit(0.0), (c * c * sxx - 2 * c * sxy + syy) / n)))
+        residual = F.col("y").cast("double") - F.col(c) * F.col("x").cast("double")
+        return F.sqrt(F.avg(residual * residual)).alias(f"rmse_{c}")
 
-    j = j.withColumn("fitted", fitted)
+    errors = points.join(F.broadcast(j.select("band_id", "current", "fitted")), "band_id").groupBy("band_id").agg(rmse("current"), rmse("fitted"))
+    j = j.join(errors, "band_id", "left")
     return j.select(
         "band_id",
         F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"),
         "current",
         "fitted",
-        rmse(F.col("current")).alias("rmse_before"),
-        rmse(F.col("fitted")).alias("rmse_after"),
+        F.col("rmse_current").alias("rmse_before"),
+        F.col("rmse_fitted").alias("rmse_after"),
     )
 
 
@@ -296,10 +299,9 @@ def amplitude_quantiles(opening: DataFrame, closes: DataFrame, probes=QUANTILE_P
     o = opening.agg(F.percentile_approx(F.col("amp_x").cast("double"), probes, accuracy).alias("q"))
     c = closes.agg(F.percentile_approx("real_amplitude", probes, accuracy).alias("q"))
     ps = F.array(*[F.lit(p) for p in probes])
-    j = o.select(F.col("q").alias("qo")).crossJoin(c.select(F.col("q").alias("qc")))
-    z = j.select(F.arrays_zip(ps.alias("p"), F.col("qo"), F.col("qc")).alias("z"))
-    return z.select(F.explode("z").alias("r")).select(
-        F.col("r.p").alias("p"), F.col("r.qo").alias("opening_amplitude"), F.col("r.qc").alias("real_amplitude")
+    j = o.select(F.col("q").alias("qo")).crossJoin(c.select(F.col("q").alias("qc")))  # one row each
+    return j.select("qo", "qc", F.posexplode(ps).alias("i", "p")).select(
+        "p", F.get("qo", F.col("i")).alias("opening_amplitude"), F.get("qc", F.col("i")).alias("real_amplitude")
     )
 
 

@@ -54,7 +54,11 @@ def strong_gainers(base: DataFrame, min_pct: str = "9") -> DataFrame:
     )
 
 
-def limit_up_streaks(base: DataFrame, cap: int = 20, min_pct: str = "9") -> DataFrame:
+# Longest streak reported; longer runs count as this many days.
+STREAK_CAP = 20
+
+
+def limit_up_streaks(base: DataFrame, cap: int = STREAK_CAP, min_pct: str = "9") -> DataFrame:
     """Run length of consecutive strong days ending on each strong day.
 
     Gaps and islands: among strong days, day_idx minus the row number is
@@ -209,8 +213,8 @@ def all_screens(base: DataFrame) -> DataFrame:
 
 
 # Trading days of history the screens read before their date: the longest
-# reach is the streak cap (20 days including the date itself).
-SCREEN_LOOKBACK = 19
+# reach is the streak cap, which includes the date itself, or the 12-day high.
+SCREEN_LOOKBACK = max(STREAK_CAP - 1, 12)
 
 
 def end_of_day_screens(base: DataFrame, listings: DataFrame, on_day: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from tickweave.operators import forecast as fc_ops
 from tickweave.operators import screens as scr_ops
 from tickweave.operators import sessions as ses_ops
 from tickweave.operators import signals as sig_ops
+from tickweave.operators import summaries as sum_ops
 from tickweave.operators import universe as uni_ops
 from tickweave.operators import watchlist as wl_ops
 from tickweave.operators.profiles import LIVE, PROFILES
@@ -418,6 +419,25 @@ def screen_next_day_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     return eval_ops.screen_next_day_returns(scr_ops.all_screens(m.daily), m.daily)
 
 
+# ------------------------------------------------------------------ summaries
+def market_breadth(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = Market(spark, base_dir)
+    return sum_ops.market_breadth(m.daily, scr_ops.limit_up_streaks(m.daily))
+
+
+def resample_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sum_ops.resample_bars(Market(spark, base_dir).bars)
+
+
+def recalibrated_session_record(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sum_ops.recalibrated_record(session_record_merge(spark, base_dir), recalibrate_forecasts(spark, base_dir))
+
+
+def signal_hit_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = Market(spark, base_dir)
+    return sum_ops.signal_hit_rates(_signal_feed(m), m.bars, m.closes())
+
+
 # ------------------------------------------------------------------ ingestion
 def ingest_minute_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Market(spark, base_dir)

@@ -9,6 +9,7 @@ can reuse scans and exchanges between branches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickweave.operators import bars as bars_ops
 from tickweave.operators import calendar as cal_ops
@@ -55,7 +56,8 @@ class Market:
     # -------------------------------------------------------------- minute
     @property
     def previous(self) -> DataFrame:
-        return self._get("previous", lambda: bars_ops.previous_by_day(self.daily, self.calendar))
+        dates = self.data.minute_bars.select(F.to_date("ts").alias("day")).distinct()
+        return self._get("previous", lambda: bars_ops.previous_by_day(self.daily, self.calendar, dates))
 
     @property
     def bars(self) -> DataFrame:
