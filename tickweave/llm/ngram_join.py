@@ -29,7 +29,7 @@ WORDS = 5
 #: Shingles counted at a time when the common ones are searched.
 COUNTED = 1 << 22
 #: A shingle of more sets than this is common; so many common ones are kept at most (8 bytes each).
-COMMON, MOST_COMMON = 64, 1_000_000
+COMMON, MOST_COMMON = 8, 1_000_000
 #: Candidate documents up to which their ids are broadcast (8 bytes each).
 MOST_BROADCAST = 2_000_000
 #: Partners that one comparison tree holds.
@@ -285,18 +285,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = distinct.select("node", "n", "profile")
 
     branch = Window.partitionBy("shingle")
-    branches = distinct.select("node", F.explode("lead").alias("shingle"))
+    branches = distinct.select("node", "n", F.posexplode("lead").alias("place", "shingle"))
     shared = branches.withColumn("least", F.min("node").over(branch)).withColumn("most", F.max("node").over(branch))
     shared = stage(shared.filter("least < most").drop("most"))
     stars = shared.filter("node <> least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
     links = stage(similar_pairs(stars, nodes, docs))
     groups = star_components(links)
 
-    placed = shared.join(groups, "node", "left").select("shingle", "node", F.coalesce("component", "node").alias("component"))
+    placed = shared.join(groups, "node", "left").select("shingle", "node", "n", "place", F.coalesce("component", "node").alias("component"))
     mixed = placed.withColumn("low", F.min("component").over(branch)).withColumn("high", F.max("component").over(branch))
     mixed = stage(mixed.filter("low < high").drop("low", "high"))
-    left, right = (mixed.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "component")]) for side in "ab")
-    apart = left.join(right, "shingle").filter("node_a < node_b AND component_a <> component_b")
+    left, right = (mixed.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "place", "component")]) for side in "ab")
+    # At the first shingle that two sets share, what follows in the shorter rest bounds their overlap.
+    reachable = "7 * least(n_a - place_a, n_b - place_b) >= 3 * (n_a + n_b)"
+    apart = left.join(right, "shingle").filter(f"node_a < node_b AND component_a <> component_b AND {reachable}")
     more = similar_pairs(apart.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct(), nodes, docs)
     groups = star_components(links.union(more))
 
