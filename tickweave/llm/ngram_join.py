@@ -37,8 +37,10 @@ TREE = 512
 
 FACTOR = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(FACTOR, -1, 1 << 64)
-BLANK = np.zeros(256, bool)
-BLANK[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes to 1, white space to 0.
+IN_WORD = bytes(b not in (9, 10, 11, 12, 13, 32) for b in range(256))
+#: One odd factor for each place in a shingle.
+PLACES = [np.uint64(pow(0xD6E8FEB86659FD93, i + 1, 1 << 64)) for i in range(WORDS)]
 
 
 class Powers:
@@ -68,20 +70,23 @@ def shingles(text: str | None) -> np.ndarray:
     Words stand between ASCII white space, with A-Z lower-cased.  Fewer than
     five words make one shingle; no words make none.
     """
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8)
-    edges = np.flatnonzero(np.diff(~BLANK[data], prepend=False, append=False))
+    raw = b" %b " % (text or "").encode("utf-8", "surrogatepass").lower()
+    inside = np.frombuffer(raw.translate(IN_WORD), np.uint8)
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.zeros(0, np.uint64)
-    Powers.reach(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * Powers.up[: len(data)], out=sums[1:])
+    Powers.reach(len(raw))
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum((np.frombuffer(raw, np.uint8) + np.uint64(1)) * Powers.up[: len(raw)], out=sums[1:])
     words = scramble((sums[ends] - sums[starts]) * Powers.down[starts])
     width = min(WORDS, len(words))
     total = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
-        total = scramble(total * np.uint64(31) + words[i : i + len(total)])
-    return np.unique(total)
+        total += words[i : i + len(total)] * PLACES[i]
+    total = scramble(total)
+    total.sort()
+    return total[np.append(True, total[1:] != total[:-1])]
 
 
 def signature(grams: np.ndarray) -> tuple[int, int]:
