@@ -3,15 +3,19 @@
 The best cut of a text into vocabulary pieces is found from left to right.
 Only the last positions, as many as the longest piece has characters, can still
 start a piece; as soon as the back pointers of all of them meet at one
-boundary, the pieces before it are final, are committed and leave memory.  No
-piece reaches across the start of a word, so every word is such a boundary, and
-words that were cut before are looked up.
+boundary, the pieces before it are final, are committed and leave memory.  Where
+no piece reaches across, as at the start of a word or before a punctuation mark,
+there is always such a boundary; what stands between two of them is a word here,
+and words that were cut before are looked up.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Callable
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -22,8 +26,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"  # stands for a blank in pieces
 #: What a character without a piece costs beyond the dearest piece.
 UNKNOWN_PENALTY = 10.0
-#: Words remembered by a task.
-REMEMBERED = 400_000
+#: Words that a task remembers between texts, and the characters of the longest.
+REMEMBERED, LONGEST_REMEMBERED = 400_000, 64
 
 
 def piece_scores(scores: np.ndarray) -> np.ndarray:
@@ -38,6 +42,44 @@ def piece_scores(scores: np.ndarray) -> np.ndarray:
     return scores
 
 
+def one_of(signs: set[str]) -> str:
+    """Pattern of one of the characters."""
+    return f"[{re.escape(''.join(sorted(signs)))}]" if signs else "(?!)"
+
+
+def word_pattern(names: set[str]) -> re.Pattern:
+    """Pattern of the stretches of a text whose borders no piece crosses.
+
+    Blanks, symbols and letters follow each other in a word.  A letter that
+    stands before a symbol or a blank in some piece counts as a symbol.
+    Characters that no piece holds stand alone.
+    """
+    signs = set().union(*names)
+    pairs = {pair for name in names for pair in pairwise(name)}
+    if any(b == SPACE != a for a, b in pairs):
+        return re.compile("(?s).+")
+    letters = {c for c in signs if c.isalnum()}
+    while joined := {a for a, b in pairs if a in letters and b not in letters}:
+        letters -= joined
+    known = f"{SPACE}*{one_of(signs - letters - {SPACE})}*{one_of(letters)}*"
+    return re.compile(f"{known}|(?s:.)")
+
+
+class Remembered(dict):
+    """32-bit ids of words; a new word is cut when it is first asked for."""
+
+    def __init__(self, cut: Callable[[str], list[int]]):
+        self.cut = cut
+
+    def __missing__(self, word: str) -> bytes:
+        ids = array("i", self.cut(word)).tobytes()
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class Pieces:
     """A vocabulary with its encoder and decoder."""
 
@@ -59,9 +101,8 @@ class Pieces:
         for name, (value, number) in self.vocabulary.items():
             self.finder.add_word(name, (len(name), value, number))
         self.finder.make_automaton()
-        crossing = any(re.search(f"[^{SPACE}]{SPACE}", name) for name in self.vocabulary)
-        self.words = re.compile("(?s).+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.known: dict[str, list[int]] = {}
+        self.words = word_pattern(set(self.vocabulary))
+        self.known = Remembered(self.cut)
         self.bytes_of = [bytes([int(n[3:5], 16)]) if reader.is_byte(i) else b"" if reader.is_control(i) else n.replace(SPACE, " ").encode() for i, n in enumerate(self.names)]
 
     def search(self, text: str) -> list[int]:
@@ -116,18 +157,18 @@ class Pieces:
 
     def search_short(self, text: str) -> list[int]:
         """`search` for a text within one window, of characters that all have pieces."""
-        score = [0.0] + [float("-inf")] * len(text)
-        taken = [None] * (len(text) + 1)
+        score = [float("-inf")] * len(text) + [0.0]  # by last character; place -1 is the start
+        taken = [None] * len(text)
         for last, found in self.finder.iter(text):
-            total = score[last + 1 - found[0]] + found[1]
-            if total > score[last + 1]:
-                score[last + 1] = total
-                taken[last + 1] = found
-        out, end = [], len(text)
-        while end:
-            length, _, number = taken[end]
+            total = score[last - found[0]] + found[1]
+            if total > score[last]:
+                score[last] = total
+                taken[last] = found
+        out, last = [], len(text) - 1
+        while last >= 0:
+            length, _, number = taken[last]
             out.append(number)
-            end -= length
+            last -= length
         return out[::-1]
 
     def spell(self, sign: str) -> list[int]:
@@ -136,22 +177,17 @@ class Pieces:
             return [self.unknown]
         return [self.byte_ids[b] for b in sign.encode("utf-8", "surrogatepass")]
 
+    def cut(self, word: str) -> list[int]:
+        short = len(word) <= 2 * self.longest and self.singles.issuperset(word)
+        return self.search_short(word) if short else self.search(word)
+
+    def ids(self, text: str | None) -> np.ndarray:
+        """Ids of a text; none for null and empty texts."""
+        words = self.words.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
+
     def encode(self, text: str | None) -> list[int]:
-        if not text:
-            return []
-        out: list[int] = []
-        known = self.known
-        for word in self.words.findall(SPACE + text.replace(" ", SPACE)):
-            ids = known.get(word)
-            if ids is None:
-                short = len(word) <= 2 * self.longest and self.singles.issuperset(word)
-                ids = self.search_short(word) if short else self.search(word)
-                if len(word) <= 64:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[word] = ids
-            out += ids
-        return out
+        return self.ids(text).tolist()
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
@@ -175,7 +211,7 @@ def encode_pieces(text: str | Column, model: bytes) -> Column:
     def encode(texts: pd.Series) -> pd.Series:
         if not loaded:
             loaded.append(Pieces(model))
-        return pd.Series([np.array(loaded[0].encode(t), np.int32) for t in texts], dtype=object)
+        return pd.Series([loaded[0].ids(t) for t in texts], dtype=object)
 
     return encode(F.col(text) if isinstance(text, str) else text)
 
