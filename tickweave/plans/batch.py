@@ -465,8 +465,9 @@ def live_tick_frames(m: Market) -> dict[str, DataFrame]:
     new = pay_ops.new_minute_bars(parsed, m.data.minute_bars)
     new_bars = new.withColumn("trade_date", F.to_date("ts"))
     touched = new_bars.select("symbol", "trade_date").distinct()
-    stored = bars_ops.latest_deliveries(m.data.minute_bars).withColumn("trade_date", F.to_date("ts"))
-    stored = stored.join(touched, ["symbol", "trade_date"], "left_semi")
+    # Only the touched sessions are read on: deliveries of a bar share its session.
+    landed = m.data.minute_bars.withColumn("trade_date", F.to_date("ts")).join(touched, ["symbol", "trade_date"], "left_semi")
+    stored = bars_ops.latest_deliveries(landed.select(*m.data.minute_bars.columns)).withColumn("trade_date", F.to_date("ts"))
     cols = ["symbol", "ts", "trade_date", "open", "close", "high", "low", "volume", "turnover"]
     union = stored.select(*cols).unionByName(new_bars.select(*cols))
     bars = union.join(m.previous, ["symbol", "trade_date"], "left")
