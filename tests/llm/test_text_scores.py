@@ -101,6 +101,14 @@ def test_checksums_and_context(documents):
     assert masked == ["<IBAN>", texts[1], "tel <PHONE>", texts[3], "mail <EMAIL> now"]
 
 
+def test_account_numbers_end_at_their_length(documents):
+    # Well-known sample accounts in invented sentences.
+    de, gb, no = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"
+    texts = [f"{de} Please pay", f"{de} BIC COBADEFF", f"{de} {gb} {no} 7 days", f"Room AT12 {de} A", f"{de}1", f"{de.replace(' ', '')} OK"]
+    masked = [r["text"] for r in mask_personal_data(documents(texts)).orderBy("doc_id").collect()]
+    assert masked == ["<IBAN> Please pay", "<IBAN> BIC COBADEFF", "<IBAN> <IBAN> <IBAN> 7 days", "Room AT12 <IBAN> A", texts[4], "<IBAN> OK"]
+
+
 def words(stems, seed, n=120):
     draw = random.Random(seed)
     return " ".join("".join(draw.choices(stems, k=draw.randint(1, 3))) for _ in range(n))

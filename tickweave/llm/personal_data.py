@@ -29,6 +29,7 @@ class Kind(NamedTuple):
     valid: Callable[[Column], Column]
     context: str | None = None  # words that must be near; None: needs none
     replacement: str = ""
+    ahead: bool = False  # the pattern looks ahead at its first group and passes nothing: a false match hides no later one
 
 
 def _digits(match: Column) -> Column:
@@ -58,7 +59,36 @@ def _iban(match: Column) -> Column:
         value = F.when(sign.rlike("[0-9]"), F.ascii(sign) - 48).otherwise(F.ascii(sign) - 55)
         return (rest * F.when(value > 9, 100).otherwise(10) + value) % 97
 
-    return F.length(plain).between(15, 34) & (F.aggregate(signs, F.lit(0), step) == 1)
+    return F.aggregate(signs, F.lit(0), step) == 1
+
+
+#: Countries by the length of their account numbers (IBAN), those outside the official register included.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Each country's number ends at its own length, whatever word comes next."""
+    numbers = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_LENGTHS.items())
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=({numbers})(?![A-Za-z0-9]))"
 
 
 def _anything(match: Column) -> Column:
@@ -71,7 +101,7 @@ KINDS = [
     Kind("ip", "0-9", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _ip, None, "<IP>"),
     Kind("card", "0-9", r"[0-9](?:[ -]?[0-9])++", _card, None, "<CARD>"),
     Kind("phone", "+", r"\+[0-9][ ().0-9-]+[0-9]", _phone, None, "<PHONE>"),
-    Kind("iban", "0-9", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", _iban, None, "<IBAN>"),
+    Kind("iban", "0-9", _iban_pattern(), _iban, None, "<IBAN>", ahead=True),
     Kind("local_phone", "0-9", r"(?<![0-9+(-])\(?[0-9]{2,5}\)?[ /-][0-9](?:[ -]?[0-9]){4,10}+(?![0-9])", lambda m: F.length(_digits(m)).between(7, 12), "phone|tel|call|mobile|fax|telefon|téléphone|teléfono|móvil|handy", "<PHONE>"),
     Kind("id_number", "0-9", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _anything, "ssn|social security|id number|passport|ausweis|sécurité sociale|dni|pasaporte", "<ID>"),
     Kind("secret", "=:K", r"(?i)(?<![A-Za-z0-9])(?:(?:password|passwd|secret|token|api_key)\s?[=:]\s?[\"']?[A-Za-z0-9_/+.-]{8,}+[\"']?|(?-i:AKIA[A-Z0-9]{16})(?![A-Za-z0-9]))", _anything, None, "<SECRET>"),
@@ -93,7 +123,7 @@ def find_kind(marked: Column, kind: Kind) -> Column:
             good = good & F.concat(state["before"], F.lit(" "), after).rlike(rf"(?i)(?<!\p{{L}})(?:{kind.context})(?!\p{{L}})")
         span = F.struct(state["at"].alias("start"), end.alias("end"), F.lit(kind.name).alias("kind"))
         return F.struct(
-            end.alias("at"),
+            (F.when(state["part"] % 2 == 1, state["at"]).otherwise(end) if kind.ahead else end).alias("at"),
             (state["part"] + 1).alias("part"),
             (F.right(part, F.lit(NEARBY)) if kind.context else F.lit("")).alias("before"),
             F.when(good, F.array_append(state["found"], span)).otherwise(state["found"]).alias("found"),
@@ -113,7 +143,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", kinds: list[Kind] =
     plain = F.replace(F.coalesce(F.col(text), F.lit("")), F.lit(MARK), F.lit("\x02"))  # no pattern matches either sign
     holds = {n: F.contains("__plain", F.lit(n)) if len(n) == 1 else F.col("__plain").rlike(f"[{n}]") for n in {k.needs for k in kinds}}
     tested = docs.select("*", plain.alias("__plain")).select("*", *[test.alias(f"__holds {n}") for n, test in holds.items()])
-    mark = [F.when(F.col(f"`__holds {k.needs}`"), F.regexp_replace("__plain", k.pattern, f"{MARK}$0{MARK}")).otherwise("").alias(f"__{k.name}") for k in kinds]
+    mark = [F.when(F.col(f"`__holds {k.needs}`"), F.regexp_replace("__plain", k.pattern, f"{MARK}${int(k.ahead)}{MARK}")).otherwise("").alias(f"__{k.name}") for k in kinds]
     marked = tested.select(*docs.columns, *mark)
     found = marked.select(*docs.columns, *[find_kind(F.col(f"__{k.name}"), k).alias(f"__{k.name}") for k in kinds])
     order = F.create_map(*[x for i, k in enumerate(kinds) for x in (F.lit(k.name), F.lit(i))])
