@@ -109,6 +109,23 @@ def test_account_numbers_end_at_their_length(documents):
     assert masked == ["<IBAN> Please pay", "<IBAN> BIC COBADEFF", "<IBAN> <IBAN> <IBAN> 7 days", "Room AT12 <IBAN> A", texts[4], "<IBAN> OK"]
 
 
+def test_context_is_taken_by_position(documents):
+    # Invented numbers.  The last texts: a word too far off, words cut by the window, words for and against.
+    cases = {
+        "Call 030 1234567 or 030 7654321": "Call <PHONE> or <PHONE>",
+        "030 1234567, 030 7654321 (fax)": "<PHONE>, <PHONE> (fax)",
+        "Passport 123-45-6789": "Passport <ID>",
+        "Part 123-45-6789": "Part 123-45-6789",
+        "It is 123-45-6789": "It is <ID>",
+        "Call" + " -" * 20 + " 030 1234567": None,
+        "recall" + " -" * 17 + "  030 1234567": None,
+        "030 1234567" + " -" * 18 + " telling": None,
+        "Call about the invoice: 030 1234567": "Call about the invoice: <PHONE>",
+    }
+    masked = [r["text"] for r in mask_personal_data(documents(list(cases))).orderBy("doc_id").collect()]
+    assert masked == [want or text for text, want in cases.items()]
+
+
 def words(stems, seed, n=120):
     draw = random.Random(seed)
     return " ".join("".join(draw.choices(stems, k=draw.randint(1, 3))) for _ in range(n))

@@ -1,4 +1,4 @@
-"""Personal data: patterns propose spans, checksums confirm, context decides.
+"""Personal data: patterns propose spans, checksums confirm, context moves their score.
 
 Everything runs as SQL expressions.  Each pattern brackets its matches with a
 mark; cutting the text at the marks gives the matches and, from the lengths of
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 MARK = "\x01"
 #: Characters before and after a match in which context words count.
 NEARBY = 40
+#: Points that a span needs, and what words near it add or take.  A word for a
+#: kind outweighs one against it: better to mask too much than to leave a number.
+THRESHOLD, RAISE, LOWER = 50, 40, 20
 
 
 class Kind(NamedTuple):
@@ -27,8 +30,9 @@ class Kind(NamedTuple):
     needs: str  # signs of which a text must hold one: a quick test before the pattern
     pattern: str
     valid: Callable[[Column], Column]
-    context: str | None = None  # words that must be near; None: needs none
+    context: str | None = None  # words that raise the score; None: context does not count
     replacement: str = ""
+    score: int = 100  # points without any context
     ahead: bool = False  # the pattern looks ahead at its first group and passes nothing: a false match hides no later one
 
 
@@ -91,6 +95,10 @@ def _iban_pattern() -> str:
     return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=({numbers})(?![A-Za-z0-9]))"
 
 
+#: What other numbers are called.
+OTHER_NUMBERS = "order|invoice|lot|part|article|item|serial|model|isbn|bestellung|rechnung|artikel|commande|facture|pedido|factura"
+
+
 def _anything(match: Column) -> Column:
     return F.lit(True)
 
@@ -102,30 +110,58 @@ KINDS = [
     Kind("card", "0-9", r"[0-9](?:[ -]?[0-9])++", _card, None, "<CARD>"),
     Kind("phone", "+", r"\+[0-9][ ().0-9-]+[0-9]", _phone, None, "<PHONE>"),
     Kind("iban", "0-9", _iban_pattern(), _iban, None, "<IBAN>", ahead=True),
-    Kind("local_phone", "0-9", r"(?<![0-9+(-])\(?[0-9]{2,5}\)?[ /-][0-9](?:[ -]?[0-9]){4,10}+(?![0-9])", lambda m: F.length(_digits(m)).between(7, 12), "phone|tel|call|mobile|fax|telefon|téléphone|teléfono|móvil|handy", "<PHONE>"),
-    Kind("id_number", "0-9", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _anything, "ssn|social security|id number|passport|ausweis|sécurité sociale|dni|pasaporte", "<ID>"),
+    Kind("local_phone", "0-9", r"(?<![0-9+(-])\(?[0-9]{2,5}\)?[ /-][0-9](?:[ -]?[0-9]){4,10}+(?![0-9])", lambda m: F.length(_digits(m)).between(7, 12), "phone|tel|call|mobile|fax|telefon|téléphone|teléfono|móvil|handy", "<PHONE>", 30),
+    Kind("id_number", "0-9", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _anything, "ssn|social security|id number|passport|ausweis|sécurité sociale|dni|pasaporte", "<ID>", 50),
     Kind("secret", "=:K", r"(?i)(?<![A-Za-z0-9])(?:(?:password|passwd|secret|token|api_key)\s?[=:]\s?[\"']?[A-Za-z0-9_/+.-]{8,}+[\"']?|(?-i:AKIA[A-Z0-9]{16})(?![A-Za-z0-9]))", _anything, None, "<SECRET>"),
 ]
 BASE_KINDS = [k.name for k in KINDS[:4]]
 
 
+def mark_kind(text: Column, kind: Kind) -> Column:
+    """The text with a mark before and after each match.
+
+    If context counts, a copy of what follows the match, up to NEARBY characters
+    and not ending inside a word, stands before it between marks.
+    """
+    if kind.context:
+        follows = rf"(?s:(?=(.{{0,{NEARBY}}}(?:(?<!\p{{L}})|(?!\p{{L}})))))"
+        return F.regexp_replace(text, kind.pattern + follows, f"{MARK}$1{MARK}$0{MARK}")
+    return F.regexp_replace(text, kind.pattern, f"{MARK}${int(kind.ahead)}{MARK}")
+
+
+def _score(kind: Kind, nearby: Column) -> Column:
+    """Points of a match whose surroundings are `nearby`."""
+
+    def holds(words: str) -> Column:
+        return nearby.rlike(rf"(?i)(?<=\P{{L}})(?:{words})(?!\p{{L}})")
+
+    return F.lit(kind.score) + F.when(holds(kind.context), RAISE).otherwise(0) - F.when(holds(OTHER_NUMBERS), LOWER).otherwise(0)
+
+
 def find_kind(marked: Column, kind: Kind) -> Column:
-    """Spans of one kind, from a text whose matches stand between marks."""
+    """Spans of one kind, from a text marked by `mark_kind`."""
     parts = F.split(marked, MARK, -1)
     empty = F.array().cast("array<struct<start:int,end:int,kind:string>>")
-    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("part"), F.lit("").alias("before"), empty.alias("found"))
+    # `before` holds one character more than counts, to show whether a word starts after it.
+    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("part"), F.lit(" ").alias("before"), F.lit("").alias("follows"), empty.alias("found"))
+    width = 3 if kind.context else 2
 
     def step(state: Column, part: Column) -> Column:
+        place = state["part"] % width
+        copied = place == 1 if kind.context or kind.ahead else F.lit(False)  # stands in the text a second time
         end = state["at"] + F.length(part)
-        good = (state["part"] % 2 == 1) & F.coalesce(kind.valid(part), F.lit(False))
+        good = (place == width - 1) & F.coalesce(kind.valid(part), F.lit(False))
+        before, follows = state["before"], state["follows"]
         if kind.context:
-            after = F.substring(F.coalesce(F.get(parts, state["part"] + 1), F.lit("")), 1, NEARBY)
-            good = good & F.concat(state["before"], F.lit(" "), after).rlike(rf"(?i)(?<!\p{{L}})(?:{kind.context})(?!\p{{L}})")
+            good = good & (_score(kind, F.concat(before, F.lit(" "), follows)) >= THRESHOLD)
+            before = F.when(copied, before).otherwise(F.right(F.concat(before, part), F.lit(NEARBY + 1)))
+            follows = F.when(copied, part).otherwise("")
         span = F.struct(state["at"].alias("start"), end.alias("end"), F.lit(kind.name).alias("kind"))
         return F.struct(
-            (F.when(state["part"] % 2 == 1, state["at"]).otherwise(end) if kind.ahead else end).alias("at"),
+            F.when(copied, state["at"]).otherwise(end).alias("at"),
             (state["part"] + 1).alias("part"),
-            (F.right(part, F.lit(NEARBY)) if kind.context else F.lit("")).alias("before"),
+            before.alias("before"),
+            follows.alias("follows"),
             F.when(good, F.array_append(state["found"], span)).otherwise(state["found"]).alias("found"),
         )
 
@@ -143,7 +179,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", kinds: list[Kind] =
     plain = F.replace(F.coalesce(F.col(text), F.lit("")), F.lit(MARK), F.lit("\x02"))  # no pattern matches either sign
     holds = {n: F.contains("__plain", F.lit(n)) if len(n) == 1 else F.col("__plain").rlike(f"[{n}]") for n in {k.needs for k in kinds}}
     tested = docs.select("*", plain.alias("__plain")).select("*", *[test.alias(f"__holds {n}") for n, test in holds.items()])
-    mark = [F.when(F.col(f"`__holds {k.needs}`"), F.regexp_replace("__plain", k.pattern, f"{MARK}${int(k.ahead)}{MARK}")).otherwise("").alias(f"__{k.name}") for k in kinds]
+    mark = [F.when(F.col(f"`__holds {k.needs}`"), mark_kind(F.col("__plain"), k)).otherwise("").alias(f"__{k.name}") for k in kinds]
     marked = tested.select(*docs.columns, *mark)
     found = marked.select(*docs.columns, *[find_kind(F.col(f"__{k.name}"), k).alias(f"__{k.name}") for k in kinds])
     order = F.create_map(*[x for i, k in enumerate(kinds) for x in (F.lit(k.name), F.lit(i))])
