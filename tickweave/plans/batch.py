@@ -470,7 +470,8 @@ def live_tick_frames(m: Market) -> dict[str, DataFrame]:
     stored = bars_ops.latest_deliveries(landed.select(*m.data.minute_bars.columns)).withColumn("trade_date", F.to_date("ts"))
     cols = ["symbol", "ts", "trade_date", "open", "close", "high", "low", "volume", "turnover"]
     union = stored.select(*cols).unionByName(new_bars.select(*cols))
-    bars = union.join(m.previous, ["symbol", "trade_date"], "left")
+    # The new bars have every day of the touched sessions, which the store may lack.
+    bars = union.join(m.previous_of(new_bars), ["symbol", "trade_date"], "left")
     feats = feat_ops.minute_features(bars)
     new_keys = new_bars.select("symbol", "ts")
     new_feats = feats.join(new_keys, ["symbol", "ts"], "left_semi")

@@ -56,8 +56,12 @@ class Market:
     # -------------------------------------------------------------- minute
     @property
     def previous(self) -> DataFrame:
-        dates = self.data.minute_bars.select(F.to_date("ts").alias("day")).distinct()
-        return self._get("previous", lambda: bars_ops.previous_by_day(self.daily, self.calendar, dates))
+        return self._get("previous", lambda: self.previous_of(self.data.minute_bars))
+
+    def previous_of(self, bars: DataFrame) -> DataFrame:
+        """Previous closes by symbol and day, the days of ``bars`` included."""
+        dates = bars.select(F.to_date("ts").alias("day")).distinct()
+        return bars_ops.previous_by_day(self.daily, self.calendar, dates)
 
     @property
     def bars(self) -> DataFrame:
