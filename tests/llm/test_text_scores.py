@@ -144,6 +144,12 @@ def test_language(documents):
     assert all(0 <= x["score"] <= 1 for x in found)
 
 
+def test_every_language_is_learned(spark):
+    names = [f"l{i:03d}" for i in range(300)]
+    docs = spark.createDataFrame([(i, words(EN, i, 5), lang) for i, lang in enumerate(names)], "doc_id long, text string, lang string")
+    assert sorted(set(language_id.fit_languages(docs).languages)) == names
+
+
 def test_language_without_a_sample():
     assert language_id.predict(language_id.fit([]), "some text") == ("und", 0.0, False)
 

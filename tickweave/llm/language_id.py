@@ -116,9 +116,8 @@ def language_of(model: CentroidModel, text: str | Column = "text") -> Column:
     return languages(F.col(text) if isinstance(text, str) else text)
 
 
-def fit_languages(docs: DataFrame, per_language: int = 400, most_languages: int = 256) -> CentroidModel:
-    """Fit on up to `per_language` texts of each of the commonest languages in `lang`."""
+def fit_languages(docs: DataFrame, per_language: int = 400) -> CentroidModel:
+    """Fit on up to `per_language` texts of each language in `lang`."""
     known = docs.filter("lang IS NOT NULL AND text IS NOT NULL")
-    common = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
-    languages = [r["lang"] for r in common.collect()]
+    languages = sorted(r["lang"] for r in known.select("lang").distinct().collect())
     return fit(bounded_sample(known.select("doc_id", "lang"), docs, "lang", languages, per_language)) if languages else fit([])
