@@ -6,7 +6,7 @@ import struct
 import pytest
 import sentencepiece
 
-from tickweave.llm.sentence_pieces import SPACE, Pieces, read_model
+from tickweave.llm.sentence_pieces import SPACE, Pieces, decode_pieces, encode_pieces, read_model
 
 
 def fields(data: bytes):
@@ -95,3 +95,13 @@ def test_window_is_bounded(pieces):
     word = SPACE + "lorem" * 4000
     assert len(pieces.search(word)) < len(word)
     assert "".join(pieces.names[i] for i in pieces.search(word)) == word
+
+
+def test_tables(spark, pieces):
+    rows = [(i, t, "x") for i, t in enumerate([*TEXTS, "", None])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(3)
+    encoded = encode_pieces(docs, read_model())
+    found = encoded.select("text", "ids", decode_pieces("ids", read_model()).alias("back")).collect()
+    assert len(found) == len(rows)
+    assert all(r["ids"] == pieces.encode(r["text"]) and r["back"] == (r["text"] or "") for r in found)
+    assert encode_pieces(docs.limit(0), read_model()).count() == 0

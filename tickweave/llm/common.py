@@ -5,10 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 #: The ASCII white space that separates words: blank, \t, \n, \v, \f and \r.
 #: ``bytes.split()`` splits at exactly these.
@@ -112,3 +116,59 @@ def halves(sample: list[tuple[str, object]]) -> tuple[list, list]:
         turn[pair[1]] = turn.get(pair[1], 1) ^ 1
         parts[turn[pair[1]]].append(pair)
     return parts
+
+
+class Remembered(dict):
+    """Results of `work` by word, kept for the words in use.
+
+    The words of one round stay until as many new ones have come, unless they
+    are asked for again; so memory holds at most ``2 * size`` words of up to
+    `longest` characters, and frequent words are never lost.
+    """
+
+    def __init__(self, work: Callable, size: int = 60_000, longest: int = 64):
+        self.work, self.size, self.longest = work, size, longest
+        self.before: dict = {}
+
+    def __missing__(self, word):
+        found = self.before.get(word)
+        if found is None:
+            found = self.work(word)
+        if len(word) <= self.longest:
+            if len(self) >= self.size:
+                self.before = dict(self)
+                self.clear()
+            self[word] = found
+        return found
+
+
+def byte_slices(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Parts of `batch` with about `size` bytes of text each; a longer text stands alone."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < batch.num_rows:
+        before = ends[at - 1] if at else 0
+        end = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
+        yield batch.slice(at, end - at)
+        at = end
+
+
+def add_ids(docs: DataFrame, text: str, into: str, load: Callable[[], Callable[[str | None], np.ndarray]], size: int = 1 << 20) -> DataFrame:
+    """`docs` with a column `into` of token ids, replacing one of that name.
+
+    `load` gives a task its encoder, from text to 32-bit ids.  Texts are taken
+    in parts of about `size` bytes, so memory depends on the longest text only.
+    """
+    rest = docs.drop(into) if into != text else docs
+    schema = StructType(rest.schema.fields).add(into, ArrayType(IntegerType()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = load()
+        for batch in batches:
+            for part in byte_slices(batch, text, size):
+                ids = [encode(t.as_py()) for t in part.column(text)]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                found = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32, copy=False)))
+                yield part.append_column(into, found)
+
+    return rest.mapInArrow(run, schema)

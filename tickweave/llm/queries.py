@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickweave.llm.byte_pairs import decode_byte_pairs, encode_byte_pairs, ids_digest, read_vocabulary
 from tickweave.llm.common import fold, table
 from tickweave.llm.compression_quality import fit_quality, good_probability
+from tickweave.llm.filter_audit import audit_filters, stream_table
 from tickweave.llm.language_id import fit_languages, language_of
 from tickweave.llm.nearest_vectors import nearest_vectors
 from tickweave.llm.ngram_join import near_duplicates
@@ -79,11 +81,19 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, with whether decoding restores its text."""
     model = read_model()
-    encoded = table(spark, data_dir, "documents").select("doc_id", "text", encode_pieces("text", model).alias("ids"))
+    encoded = encode_pieces(table(spark, data_dir, "documents").select("doc_id", "text"), model)
     restored = decode_pieces("ids", model) == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", restored.alias("restored"))
 
 
+def byte_pair_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-pair ids and of the text that they decode to."""
+    model = read_vocabulary()
+    encoded = encode_byte_pairs(table(spark, data_dir, "documents").select("doc_id", "text"), model).drop("text")
+    decoded = F.sha2(decode_byte_pairs("ids", model).cast("binary"), 256)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest("ids").alias("ids_sha256"), decoded.alias("decoded_sha256"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of every document."""
     return near_duplicates(table(spark, data_dir, "documents"))
@@ -99,3 +109,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.array_size("spans"), F.lit(0)).cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove in every order, by language; the documents come in as four micro-batches."""
+    docs = stream_table(spark, f"{data_dir}/documents.parquet", batches=4)
+    return audit_filters(docs, table(spark, data_dir, "labels"))

@@ -14,20 +14,19 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable
 from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickweave.llm.common import Remembered, add_ids
+
 SPACE = "▁"  # stands for a blank in pieces
 #: What a character without a piece costs beyond the dearest piece.
 UNKNOWN_PENALTY = 10.0
-#: Words that a task remembers between texts, and the characters of the longest.
-REMEMBERED, LONGEST_REMEMBERED = 400_000, 64
 
 
 def piece_scores(scores: np.ndarray) -> np.ndarray:
@@ -65,21 +64,6 @@ def word_pattern(names: set[str]) -> re.Pattern:
     return re.compile(f"{known}|(?s:.)")
 
 
-class Remembered(dict):
-    """32-bit ids of words; a new word is cut when it is first asked for."""
-
-    def __init__(self, cut: Callable[[str], list[int]]):
-        self.cut = cut
-
-    def __missing__(self, word: str) -> bytes:
-        ids = array("i", self.cut(word)).tobytes()
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
 class Pieces:
     """A vocabulary with its encoder and decoder."""
 
@@ -95,14 +79,13 @@ class Pieces:
         scores = piece_scores(np.array([reader.get_score(i) for i in plain]))
         self.vocabulary = {self.names[i]: (s, i) for i, s in zip(plain, scores.tolist())}
         self.longest = max(map(len, self.vocabulary), default=1)
-        self.singles = {name for name in self.vocabulary if len(name) == 1}
         self.unknown_score = float(scores.min(initial=0.0)) - UNKNOWN_PENALTY
         self.finder = ahocorasick.Automaton()
         for name, (value, number) in self.vocabulary.items():
             self.finder.add_word(name, (len(name), value, number))
         self.finder.make_automaton()
         self.words = word_pattern(set(self.vocabulary))
-        self.known = Remembered(self.cut)
+        self.known = Remembered(lambda word: array("i", self.search(word)).tobytes())
         self.bytes_of = [bytes([int(n[3:5], 16)]) if reader.is_byte(i) else b"" if reader.is_control(i) else n.replace(SPACE, " ").encode() for i, n in enumerate(self.names)]
 
     def search(self, text: str) -> list[int]:
@@ -155,32 +138,12 @@ class Pieces:
         commit(len(text))
         return out
 
-    def search_short(self, text: str) -> list[int]:
-        """`search` for a text within one window, of characters that all have pieces."""
-        score = [float("-inf")] * len(text) + [0.0]  # by last character; place -1 is the start
-        taken = [None] * len(text)
-        for last, found in self.finder.iter(text):
-            total = score[last - found[0]] + found[1]
-            if total > score[last]:
-                score[last] = total
-                taken[last] = found
-        out, last = [], len(text) - 1
-        while last >= 0:
-            length, _, number = taken[last]
-            out.append(number)
-            last -= length
-        return out[::-1]
-
     def spell(self, sign: str) -> list[int]:
         """A character without a piece as its bytes, else as the unknown piece."""
         if not self.byte_ids:
             return [self.unknown]
         return [self.byte_ids[b] for b in sign.encode("utf-8", "surrogatepass")]
 
-    def cut(self, word: str) -> list[int]:
-        short = len(word) <= 2 * self.longest and self.singles.issuperset(word)
-        return self.search_short(word) if short else self.search(word)
-
     def ids(self, text: str | None) -> np.ndarray:
         """Ids of a text; none for null and empty texts."""
         words = self.words.findall(SPACE + text.replace(" ", SPACE)) if text else []
@@ -199,21 +162,14 @@ def read_model(path: str | None = None) -> bytes:
         return f.read()
 
 
-def encode_pieces(text: str | Column, model: bytes) -> Column:
-    """Ids of each text.
+def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str = "ids") -> DataFrame:
+    """`docs` with the ids of each text in a column `into`, which replaces one of that name.
 
     A blank is put before the text, as the format has it.  Null and empty texts
-    give an empty array.  Characters without a piece become bytes.
+    give an empty array.  Characters without a piece become bytes.  Memory
+    depends on the longest text only; an empty table gives an empty table.
     """
-    loaded: list[Pieces] = []
-
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        if not loaded:
-            loaded.append(Pieces(model))
-        return pd.Series([loaded[0].ids(t) for t in texts], dtype=object)
-
-    return encode(F.col(text) if isinstance(text, str) else text)
+    return add_ids(docs, text, into, lambda: Pieces(model).ids)
 
 
 def decode_pieces(ids: str | Column, model: bytes) -> Column:
