@@ -45,7 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Turn texts into SentencePiece ids."""
-    return docs.select("doc_id", "lang", "source", encode_pieces("text", read_model()).alias("ids"))
+    return encode_pieces(docs.select("doc_id", "lang", "source", "text"), read_model()).drop("text")
 
 
 STAGES = [
