@@ -1,5 +1,8 @@
 """Exact neighbours and budgets, against plain arithmetic."""
 
+import itertools
+import random
+
 import numpy as np
 import pytest
 
@@ -61,6 +64,39 @@ def test_weights_epochs_and_exclusion(spark):
     assert {r["copies"] for r in mixed.filter("domain = 'a'").collect()} == {2, 3}
 
 
+def plain_budgets(sizes, weights, budget, epochs, other, prefix=()):
+    """Tokens by leaf: give each child its share until it is full, then share what is left among the others."""
+    if len(prefix) == 3:
+        return {prefix: budget}
+    room = {}
+    for leaf, n in sizes.items():
+        if leaf[: len(prefix)] == prefix and all(weights.get(leaf[:i], other) > 0 for i in (1, 2, 3)):
+            child = leaf[: len(prefix) + 1]
+            room[child] = room.get(child, 0) + n * 10 * epochs
+    given = dict.fromkeys(room, 0.0)
+    while budget > 1e-6 and (waiting := [c for c in room if room[c] - given[c] > 1e-6]):
+        total = sum(weights.get(c, other) for c in waiting)
+        step = min(budget / total, *((room[c] - given[c]) / weights.get(c, other) for c in waiting), budget / total)
+        for c in waiting:
+            given[c] += step * weights.get(c, other)
+        budget -= step * total
+    return {leaf: b for c, amount in given.items() for leaf, b in plain_budgets(sizes, weights, amount, epochs, other, c).items()}
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_budgets_equal_plain_sharing(spark, seed):
+    """Random trees, with weights of 0 on every level."""
+    draw = random.Random(seed)
+    sizes = {leaf: draw.choice([1, 5, 40, 90]) for leaf in itertools.product("ab", ("en", "de", "fr"), "stu") if draw.random() < 0.8}
+    nodes = sorted({leaf[:i] for leaf in sizes for i in (1, 2, 3)})
+    weights = {node: draw.choice([0.0, 0.5, 1.0, 3.0]) for node in draw.sample(nodes, len(nodes) // 2)} | {("a",): 2.0}
+    epochs, share = draw.choice([1, 3]), draw.choice([0.4, 1.0])
+    expected = plain_budgets(sizes, weights, share * 10 * sum(sizes.values()), epochs, 0.5)
+    found = taken(mix_sources(corpus(spark, sizes), LEVELS, weights, share, epochs, other_weight=0.5))
+    for leaf in sizes:
+        assert expected.get(leaf, 0) - 10.5 < 10 * found.get(leaf, 0) <= expected.get(leaf, 0) + 0.5, leaf
+
+
 def test_order_is_seeded(spark):
     docs = corpus(spark, {("a", "en", "s"): 100})
 

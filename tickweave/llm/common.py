@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 #: The ASCII white space that separates words: blank, \t, \n, \v, \f and \r.
 #: ``bytes.split()`` splits at exactly these.
@@ -160,7 +160,7 @@ def add_ids(docs: DataFrame, text: str, into: str, load: Callable[[], Callable[[
     in parts of about `size` bytes, so memory depends on the longest text only.
     """
     rest = docs.drop(into) if into != text else docs
-    schema = StructType(rest.schema.fields).add(into, ArrayType(IntegerType()))
+    schema = StructType([*rest.schema.fields, StructField(into, ArrayType(IntegerType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = load()

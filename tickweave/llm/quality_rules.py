@@ -24,10 +24,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
-#: Texts of fewer tokens say too little; the bands let them pass.
-LEAST_TOKENS = 32
-#: Token entropy is compared with that of so many different tokens at most.
-ENTROPY_TOKENS = 512
+#: The fewer tokens a text has, the less its measures say: each limit of a band
+#: is wider by this share over the square root of the tokens.
+SLACK = 0.5
+#: In texts up to this many tokens, entropy is compared with that of tokens that
+#: all differ.  Longer texts repeat themselves: there, each doubling of the
+#: length is expected to add this many bits.
+VARIED_TOKENS, BITS_A_DOUBLING = 512, 0.1
 
 
 class Band(NamedTuple):
@@ -134,7 +137,8 @@ class Fertility:
         if not n:
             return 0, 0.0, 0.0, 0.0
         counts = np.unique(tokens, return_counts=True)[1] / n
-        entropy = -(counts * np.log2(counts)).sum() / np.log2(max(2, min(n, ENTROPY_TOKENS)))
+        most = np.log2(max(2, min(n, VARIED_TOKENS))) + BITS_A_DOUBLING * np.log2(max(1, n / VARIED_TOKENS))
+        entropy = -(counts * np.log2(counts)).sum() / most
         return n, len(text) / n, float(self.fallback[tokens].mean()), min(1.0, float(entropy))
 
 
@@ -193,14 +197,15 @@ def quality_rules(
     limits = F.create_map(*[x for k, b in bands.items() for x in (F.lit(k), F.struct(*[F.lit(float(v)).alias(n) for n, v in b._asdict().items()]))])
     by_script = limits[q["script"]]
     band = F.coalesce(limits[F.col(lang)], by_script) if lang in docs.columns else by_script
+    slack = SLACK / F.sqrt(F.greatest(q["n_tokens"], F.lit(1)))
     fits = (
-        (q["chars_per_token"] >= band["min_chars_per_token"])
-        & (q["chars_per_token"] <= band["max_chars_per_token"])
-        & (q["byte_share"] <= band["max_byte_share"])
-        & (q["entropy"] >= band["min_entropy"])
+        (q["chars_per_token"] >= band["min_chars_per_token"] * (1 - slack))
+        & (q["chars_per_token"] <= band["max_chars_per_token"] * (1 + slack))
+        & (q["byte_share"] <= band["max_byte_share"] + slack)
+        & (q["entropy"] >= band["min_entropy"] * (1 - slack))
     )
     failed = (q["n_words"] < 10) | (100 * q["n_repeat_words"] > 20 * q["n_words"])
-    kept = ~failed & ((q["n_tokens"] < LEAST_TOKENS) | F.coalesce(fits, F.lit(True)))
+    kept = ~failed & F.coalesce(fits, F.lit(True))
     return (
         docs.withColumn("__measures", measures(F.col(text)))
         .withColumn("quality", F.struct("__measures.*", failed.alias("base_failed"), kept.alias("kept")))

@@ -61,16 +61,19 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 #: The hot crawl stands beside the curated sources; languages get fixed shares in both.
 CRAWLED = ["src0"]
 MIX_WEIGHTS = {("crawl",): 0.4, ("curated",): 0.6} | {(d, lang): w for d in ("crawl", "curated") for lang, w in {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}.items()}
+#: Weight of a language that is not listed; sources all have this weight, so they share evenly.
+OTHER_WEIGHT = 0.05
 
 
-def with_domain(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("domain", F.when(F.col("source").isin(CRAWLED), "crawl").otherwise("curated"))
+def target_mix(docs: DataFrame) -> DataFrame:
+    """As many tokens as `docs` has, spread by the weights; scarce sources repeat up to four times."""
+    domain = F.when(F.col("source").isin(CRAWLED), "crawl").otherwise("curated")
+    return mix_sources(docs.withColumn("domain", domain), ["domain", "lang", "source"], MIX_WEIGHTS, other_weight=OTHER_WEIGHT)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of a training mixture, with how often each is taken."""
-    docs = with_domain(table(spark, data_dir, "documents"))
-    return mix_sources(docs, ["domain", "lang", "source"], MIX_WEIGHTS).select("doc_id", "domain", "lang", "source", "copies")
+    return target_mix(table(spark, data_dir, "documents")).select("doc_id", "domain", "lang", "source", "copies")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,31 +48,39 @@ def share_budget(nodes: DataFrame, budget: Column) -> DataFrame:
     return levels.withColumn("granted", F.least("capacity", F.col("weight") * F.max("level").over(family))).drop("level")
 
 
-def leaf_budgets(leaves: DataFrame, depth: int, weights: dict[tuple[str, ...], float], budget_share: float, max_epochs: int) -> DataFrame:
-    """Tokens granted to each leaf; `leaves` holds path and tokens."""
+def leaf_budgets(leaves: DataFrame, depth: int, weights: dict[tuple[str, ...], float], budget_share: float, max_epochs: int, other_weight: float) -> DataFrame:
+    """Tokens granted to each leaf; `leaves` holds path and tokens.
+
+    A leaf can be used if no branch on its path weighs 0; a branch's capacity is
+    that of its usable leaves.  The budget counts all leaves.
+    """
+    other = F.lit(float(other_weight))
     given = [x for path, w in weights.items() for x in (F.array(*map(F.lit, path)), F.lit(float(w)))]
+
+    def weight(node: Column) -> Column:
+        return F.coalesce(F.create_map(*given)[node], other) if given else other
+
+    usable = F.lit(True)
+    for i in range(1, depth + 1):
+        usable &= weight(F.slice("path", 1, i)) > 0
+    leaves = leaves.withColumn("capacity", F.when(usable, F.col("tokens") * max_epochs).otherwise(0).cast("double"))
     granted = None
     for i in range(1, depth + 1):
-        node = F.slice("path", 1, i)
-        nodes = leaves.groupBy(node.alias("path")).agg((F.sum("tokens") * max_epochs).cast("double").alias("capacity"))
-        weight = F.coalesce(F.create_map(*given)[F.col("path")], F.lit(1.0)) if given else F.lit(1.0)
-        nodes = nodes.withColumn("parent", F.slice("path", 1, i - 1) if i > 1 else F.array().cast("array<string>")).withColumn("weight", weight)
-        usable = "weight > 0 AND capacity > 0"
+        nodes = leaves.groupBy(F.slice("path", 1, i).alias("path")).agg(F.sum("capacity").alias("capacity"), F.sum("tokens").alias("tokens"))
+        nodes = nodes.withColumns({"parent": F.slice("path", 1, i - 1) if i > 1 else F.array().cast("array<string>"), "weight": weight(F.col("path"))})
         if granted is None:
-            total = F.sum("capacity").over(Window.partitionBy("parent")) * (budget_share / max_epochs)
-            granted = share_budget(nodes.withColumn("budget", total).filter(usable), F.col("budget"))
+            nodes = nodes.withColumn("budget", F.sum("tokens").over(Window.partitionBy("parent")) * budget_share)
         else:
-            parents = granted.select(F.col("path").alias("parent"), F.col("granted").alias("budget"))
-            granted = share_budget(nodes.filter(usable).join(parents, "parent"), F.col("budget"))
-        granted = granted.select("path", "granted")
+            nodes = nodes.join(granted.select(F.col("path").alias("parent"), F.col("granted").alias("budget")), "parent")
+        granted = share_budget(nodes.filter("capacity > 0"), F.col("budget")).select("path", "granted")
     return granted
 
 
-def mixing_plan(docs: DataFrame, levels: list[str], weights: dict[tuple[str, ...], float], budget_share: float, max_epochs: int, seed: int) -> DataFrame:
+def mixing_plan(docs: DataFrame, levels: list[str], weights: dict[tuple[str, ...], float], budget_share: float, max_epochs: int, seed: int, other_weight: float) -> DataFrame:
     """One row per leaf: whole epochs, and where the prefix of the next one ends."""
     counted = stage(docs.select("doc_id", leaf_path(levels).alias("path"), F.regexp_count(F.coalesce("text", F.lit("")), F.lit(TOKEN)).cast("long").alias("tokens")))
     leaves = counted.groupBy("path").agg(F.sum("tokens").alias("tokens"))
-    budgets = leaf_budgets(leaves, len(levels), weights, budget_share, max_epochs)
+    budgets = leaf_budgets(leaves, len(levels), weights, budget_share, max_epochs, other_weight)
     plan = leaves.join(budgets, "path").select(
         "path",
         F.floor(F.round("granted") / F.col("tokens")).cast("int").alias("epochs"),
@@ -98,11 +106,12 @@ def mix_sources(
     budget_share: float = 1.0,
     max_epochs: int = 4,
     seed: int = 0,
+    other_weight: float = 1.0,
 ) -> DataFrame:
     """The documents of the mixture with `copies`, how often each is taken.
 
     `weights` maps a path such as ("crawl", "en") to its weight among its
-    siblings; others weigh 1, and 0 leaves a branch out.  The budget is
+    siblings; others weigh `other_weight`, and 0 leaves a branch out.  The budget is
     `budget_share` times the tokens of `docs`.  A leaf never exceeds its
     budget, and falls short of it by less than one document.
 
@@ -110,7 +119,7 @@ def mix_sources(
     order.  Repeated rows share one decision.  An empty table gives an empty
     mixture.  A column `copies` in `docs` is replaced, all others stay.
     """
-    plan = mixing_plan(docs, levels, weights or {}, budget_share, max_epochs, seed)
+    plan = mixing_plan(docs, levels, weights or {}, budget_share, max_epochs, seed, other_weight)
     plan = plan.select(F.struct("epochs", "slice", "cut").alias("__plan"), F.col("path").alias("__path"))
     leaf = docs.withColumn("__path", leaf_path(levels)).join(plan, "__path")
     p = F.col("__plan")
