@@ -13,14 +13,8 @@ from tickweave.llm.common import stage, table
 from tickweave.llm.ngram_join import drop_near_duplicates
 from tickweave.llm.personal_data import mask_personal_data
 from tickweave.llm.quality_rules import keep_quality
-from tickweave.llm.queries import MIX_WEIGHTS, with_domain
+from tickweave.llm.queries import target_mix
 from tickweave.llm.sentence_pieces import encode_pieces, read_model
-from tickweave.llm.source_mixing import mix_sources
-
-#: Share of the remaining tokens that the mixture takes.  Documents are not
-#: repeated here, so less than all leaves room for the weights.
-MIX_SHARE = 0.8
-
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
@@ -38,8 +32,8 @@ def mask_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Choose documents so that domains, languages and sources meet their weights."""
-    mixed = mix_sources(with_domain(docs), ["domain", "lang", "source"], MIX_WEIGHTS, budget_share=MIX_SHARE, max_epochs=1)
+    """Repeat and leave out documents so that domains, languages and sources meet their weights."""
+    mixed = target_mix(docs).withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
     return mixed.select(*docs.columns)
 
 
