@@ -204,6 +204,12 @@ def read_vocabulary(path: str | None = None) -> bytes:
         return f.read()
 
 
+@lru_cache(1)
+def loaded(model: bytes) -> BytePairs:
+    """The vocabulary of a worker process, with the words that its tasks have seen."""
+    return BytePairs(model)
+
+
 def encode_byte_pairs(docs: DataFrame, model: bytes, text: str = "text", into: str = "ids") -> DataFrame:
     """`docs` with the token ids of each text in a column `into`, which replaces one of that name.
 
@@ -211,18 +217,15 @@ def encode_byte_pairs(docs: DataFrame, model: bytes, text: str = "text", into: s
     become those tokens.  Long texts take time and memory in proportion to
     their length, whatever they hold; an empty table gives an empty table.
     """
-    return add_ids(docs, text, into, lambda: BytePairs(model).ids)
+    return add_ids(docs, text, into, lambda: loaded(model).ids)
 
 
 def decode_byte_pairs(ids: str | Column, model: bytes) -> Column:
     """Text of each array of ids, special tokens by name; null and empty arrays give an empty text."""
-    loaded: list[BytePairs] = []
 
     @F.pandas_udf("string")
     def decode(arrays: pd.Series) -> pd.Series:
-        if not loaded:
-            loaded.append(BytePairs(model))
-        return pd.Series([loaded[0].decode(a) if a is not None else "" for a in arrays], dtype=object)
+        return pd.Series([loaded(model).decode(a) if a is not None else "" for a in arrays], dtype=object)
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)
 

@@ -126,7 +126,7 @@ class Remembered(dict):
     `longest` characters, and frequent words are never lost.
     """
 
-    def __init__(self, work: Callable, size: int = 60_000, longest: int = 64):
+    def __init__(self, work: Callable, size: int = 100_000, longest: int = 64):
         self.work, self.size, self.longest = work, size, longest
         self.before: dict = {}
 
@@ -156,7 +156,7 @@ def byte_slices(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.Re
 def add_ids(docs: DataFrame, text: str, into: str, load: Callable[[], Callable[[str | None], np.ndarray]], size: int = 1 << 20) -> DataFrame:
     """`docs` with a column `into` of token ids, replacing one of that name.
 
-    `load` gives a task its encoder, from text to 32-bit ids.  Texts are taken
+    `load` gives a task the encoder of its process, from text to 32-bit ids.  Texts are taken
     in parts of about `size` bytes, so memory depends on the longest text only.
     """
     rest = docs.drop(into) if into != text else docs

@@ -5,23 +5,21 @@ sees.  The audit counts documents by part of the corpus and by the set of
 filters that they fail, from which the effect of every order follows.
 
 The last filter rejects texts that a smaller id also has, and files arrive in
-any order.  So the stream keeps, for each text, the smallest id so far and how
-its documents were counted.  When a smaller id arrives, that count is retracted
-and entered again as a repeat.  Counts are written per micro-batch, under its
-number, so a batch that runs again replaces its own.
+any order.  So a table keyed by text keeps the smallest id so far and how its
+documents were counted.  Every document is first counted as a repeat; those with
+the smallest id are moved to the originals, and moved back when a smaller id
+arrives.  Each micro-batch writes its changes under its own number and reads
+only those of earlier ones, so a batch that runs again replaces its own.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Iterator
 from itertools import permutations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import IntegerType
 
 from tickweave.llm.common import BLANKS, shared_folder
 
@@ -29,7 +27,6 @@ from tickweave.llm.common import BLANKS, shared_folder
 FILTERS = "ABCDE"
 REPEATED = "E"
 COUNTS = ["n", "good", "toxic"]
-ROCKS = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def failed_filters(text: Column) -> Column:
@@ -49,41 +46,40 @@ def failed_filters(text: Column) -> Column:
     )
 
 
-def merge_repeats(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Add up what is known to be repeated before it is shuffled.
+def first_documents(judged: DataFrame) -> DataFrame:
+    """For each text its smallest id, `least`, and the documents with that id, `holders`.
 
-    Of the documents of one text, only those with the smallest id of a batch may
-    still be the first; the others become one row for each part.
+    Aggregated twice, by text and id and then by text, so that a text that a
+    third of all documents share is reduced before it meets in one task.
     """
-    for rows in parts:
-        least = rows.groupby("text_key")["doc_id"].transform("min")
-        rows["repeated"] = rows["text_key"].notna() & (rows["doc_id"] > least)
-        rows["doc_id"] = rows["doc_id"].mask(rows["repeated"], -1).fillna(-1).astype("int64")
-        keys = ["text_key", "fails", "part", "doc_id", "repeated"]
-        yield rows.groupby(keys, as_index=False, dropna=False)[COUNTS].sum()[[*keys, *COUNTS]]
-
-
-def settle(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes to the counts as new documents of one text arrive."""
-    text, fails = key
-    new = [row for rows in parts for row in rows[["part", "doc_id", "repeated", *COUNTS]].itertuples(index=False, name=None)]
-    out = []
-    if text is None or text != text:  # documents without an id repeat nothing
-        out = [(part, fails, *counts) for part, _, _, *counts in new]
-    else:
-        known, holders = state.get if state.exists else (None, "[]")
-        least = min([i for _, i, repeated, *_ in new if not repeated] + ([] if known is None else [known]))
-        first = json.loads(holders) if least == known else []
-        if known is not None and least < known:
-            for part, *counts in json.loads(holders):
-                out += [(part, fails, *(-c for c in counts)), (part, fails + REPEATED, *counts)]
-        for part, i, repeated, *counts in new:
-            is_first = not repeated and i == least
-            out.append((part, fails if is_first else fails + REPEATED, *counts))
-            if is_first:
-                first.append((part, *counts))
-        state.update((least, json.dumps(first)))
-    yield pd.DataFrame(out, columns=["part", "fails", *COUNTS])
+    named = judged.filter("doc_id IS NOT NULL")
+    by_id = named.groupBy("text_key", "fails", "doc_id").agg(F.collect_list(F.struct("part", "good", "toxic")).alias("holders"))
+    first = by_id.groupBy("text_key", "fails").agg(F.min(F.struct("doc_id", "holders")).alias("first"))
+    return first.select("text_key", "fails", F.col("first.doc_id").alias("least"), "first.holders")
+
+
+def changed_firsts(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Texts whose first documents change, with those that are `entered` and `retracted`.
+
+    `stored` holds the changes of earlier batches, of which the last one of a
+    text counts.
+    """
+    last = stored.groupBy("text_key").agg(F.max(F.struct("batch", "least", "holders")).alias("last"))
+    was, nothing = F.col("last.least"), F.array().cast(new.schema["holders"].dataType)
+    both = new.join(last, "text_key", "left").filter(was.isNull() | (F.col("least") <= was))
+    same = F.coalesce(F.col("least") == was, F.lit(False))  # further rows of the same id
+    return both.select(
+        "text_key",
+        "fails",
+        "least",
+        F.when(same, F.concat("last.holders", "holders")).otherwise(F.col("holders")).alias("holders"),
+        F.col("holders").alias("entered"),
+        F.when(same | was.isNull(), nothing).otherwise(F.col("last.holders")).alias("retracted"),
+    )
+
+
+def counted(rows: DataFrame, fails: Column, sign: int = 1) -> DataFrame:
+    return rows.select("part", fails.alias("fails"), F.lit(sign).cast("long").alias("n"), *[(sign * F.col(c)).alias(c) for c in ("good", "toxic")])
 
 
 def count_failures(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -94,35 +90,34 @@ def count_failures(docs: DataFrame, labels: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = f"{shared_folder(spark)}/filter-audit-{uuid.uuid4().hex}"
     marks = labels.groupBy("doc_id").agg(*[F.max(F.coalesce(F.col(c) == 1, F.lit(False)).cast("long")).alias(n) for c, n in (("quality", "good"), ("toxic", "toxic"))])
-    text = F.coalesce("text", F.lit(""))
     judged = docs.select(
-        F.when(F.col("doc_id").isNotNull(), F.sha2(text.cast("binary"), 256)).alias("text_key"),
-        failed_filters(F.col("text")).alias("fails"),
-        F.coalesce("lang", F.lit("")).alias("part"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-    ).join(marks, "doc_id", "left")
-    rows = judged.select("text_key", "fails", "part", "doc_id", F.lit(1).cast("long").alias("n"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("good", "toxic")])
-    counts = "n long, good long, toxic long"
-    merged = rows.mapInPandas(merge_repeats, f"text_key string, fails string, part string, doc_id long, repeated boolean, {counts}")
-    changes = merged.groupBy("text_key", "fails").applyInPandasWithState(
-        settle, f"part string, fails string, {counts}", "least long, first string", "append", GroupStateTimeout.NoTimeout
+        "doc_id", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("text_key"), failed_filters(F.col("text")).alias("fails"), F.coalesce("lang", F.lit("")).alias("part")
     )
-
-    def store(batch: DataFrame, number: int) -> None:
-        total = batch.groupBy("part", "fails").agg(*[F.sum(c).alias(c) for c in COUNTS])
-        total.coalesce(1).write.mode("overwrite").parquet(f"{folder}/counts/batch={number}")
-
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, ROCKS)  # the state of all texts lies on disk, not in the heap
-    try:
-        query = changes.writeStream.foreachBatch(store).option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-    finally:
-        spark.conf.set(setting, before)
+    as_first, as_repeat = F.col("fails"), F.concat("fails", F.lit(REPEATED))
+
+    def take(batch: DataFrame, number: int) -> None:
+        kept = f"{folder}/judged/{number}"
+        batch.write.mode("overwrite").parquet(kept)
+        rows = spark.read.schema(batch.schema).parquet(kept).join(marks, "doc_id", "left").fillna(0, ["good", "toxic"])
+        new = first_documents(rows)
+        columns = new.select("text_key", "least", "holders").schema.add("batch", IntegerType())
+        before = [f"{folder}/firsts/batch={i}" for i in range(number)]
+        stored = spark.read.schema(columns).option("basePath", f"{folder}/firsts").parquet(*before) if before else spark.createDataFrame([], columns)
+        mine = f"{folder}/firsts/batch={number}"
+        changes = changed_firsts(new, stored)
+        changes.write.mode("overwrite").parquet(mine)
+        changes = spark.read.schema(changes.schema).parquet(mine)
+        entered, retracted = (changes.select("fails", F.explode(c).alias("d")).select("fails", "d.*") for c in ("entered", "retracted"))
+        total = counted(rows, F.when(F.col("doc_id").isNull(), as_first).otherwise(as_repeat))
+        for moved, sign in ((entered, 1), (retracted, -1)):
+            total = total.union(counted(moved, as_first, sign)).union(counted(moved, as_repeat, -sign))
+        total.groupBy("part", "fails").agg(*[F.sum(c).alias(c) for c in COUNTS]).write.mode("overwrite").parquet(f"{folder}/counts/batch={number}")
+
+    query = judged.writeStream.foreachBatch(take).option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
-    schema = f"part string, fails string, {counts}, batch long"
-    stored = spark.read.schema(schema).parquet(f"{folder}/counts") if query.lastProgress else spark.createDataFrame([], schema)
-    return stored.groupBy("part", "fails").agg(*[F.sum(c).alias(c) for c in COUNTS])
+    schema = "part string, fails string, n long, good long, toxic long"
+    counts = spark.read.schema(schema).parquet(f"{folder}/counts") if query.lastProgress else spark.createDataFrame([], schema)
+    return counts.groupBy("part", "fails").agg(*[F.sum(c).alias(c) for c in COUNTS]).filter("n > 0")
 
 
 def compare_orders(failures: DataFrame) -> DataFrame:
@@ -154,10 +149,14 @@ def compare_orders(failures: DataFrame) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, batches: int) -> DataFrame:
-    """A Parquet table as a stream of about `batches` micro-batches of whole files."""
+    """A Parquet table as a stream of about `batches` micro-batches of whole files.
+
+    The path is given as a pattern that matches only itself, as a stream takes a
+    plain path for a folder, while the table may be a single file.
+    """
     still = spark.read.parquet(path)
     files = len(still.inputFiles())
-    return spark.readStream.schema(still.schema).option("maxFilesPerTrigger", -(-files // batches) or 1).parquet(path)
+    return spark.readStream.schema(still.schema).option("maxFilesPerTrigger", -(-files // batches) or 1).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def audit_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 from itertools import pairwise
 
 import ahocorasick
@@ -79,6 +80,7 @@ class Pieces:
         scores = piece_scores(np.array([reader.get_score(i) for i in plain]))
         self.vocabulary = {self.names[i]: (s, i) for i, s in zip(plain, scores.tolist())}
         self.longest = max(map(len, self.vocabulary), default=1)
+        self.singles = {name for name in self.vocabulary if len(name) == 1}
         self.unknown_score = float(scores.min(initial=0.0)) - UNKNOWN_PENALTY
         self.finder = ahocorasick.Automaton()
         for name, (value, number) in self.vocabulary.items():
@@ -94,6 +96,7 @@ class Pieces:
         out: list[int] = []
         base = 0  # all before is committed; the lists hold positions from here on
         score, start, piece = [0.0], [0], [-1]
+        window = 2 * longest
 
         def commit(end: int) -> None:
             path = []
@@ -103,14 +106,18 @@ class Pieces:
             for number, a, b in reversed(path):
                 out.extend([number] if number >= 0 else self.spell(text[a:b]))
 
+        complete = self.singles.issuperset(text)  # else some characters have no piece
+
         def open_up_to(end: int) -> None:
-            """Add positions; an unknown character is the first, dearest way to its end."""
-            for p in range(base + len(score), end + 1):
-                if (p - base) % (2 * longest) == 0:
-                    settle(p - 1)
-                score.append(-np.inf if text[p - 1] in vocabulary else score[-1] + unknown)
-                start.append(p - 1)
-                piece.append(-1)
+            """Add positions, a window at a time; an unknown character is the first, dearest way to its end."""
+            while end - base >= len(score):
+                if len(score) > 1 and len(score) % window == 1:
+                    settle(base + len(score) - 1)
+                p = base + len(score)
+                more = min(window - (len(score) - 1) % window, len(text) + 1 - p) if complete else 1
+                score.extend([-np.inf] * more if text[p - 1] in vocabulary else [score[-1] + unknown])
+                start.extend(range(p - 1, p - 1 + more))
+                piece.extend([-1] * more)
 
         def settle(end: int) -> None:
             """Commit up to the boundary where the pointers of all live positions meet, if any."""
@@ -162,6 +169,12 @@ def read_model(path: str | None = None) -> bytes:
         return f.read()
 
 
+@lru_cache(1)
+def loaded(model: bytes) -> Pieces:
+    """The vocabulary of a worker process, with the words that its tasks have seen."""
+    return Pieces(model)
+
+
 def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str = "ids") -> DataFrame:
     """`docs` with the ids of each text in a column `into`, which replaces one of that name.
 
@@ -169,7 +182,7 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str =
     give an empty array.  Characters without a piece become bytes.  Memory
     depends on the longest text only; an empty table gives an empty table.
     """
-    return add_ids(docs, text, into, lambda: Pieces(model).ids)
+    return add_ids(docs, text, into, lambda: loaded(model).ids)
 
 
 def decode_pieces(ids: str | Column, model: bytes) -> Column:
@@ -178,12 +191,9 @@ def decode_pieces(ids: str | Column, model: bytes) -> Column:
     Restores every text that `encode_pieces` took, but for the sign U+2581,
     which the format uses for blanks.
     """
-    loaded: list[Pieces] = []
 
     @F.pandas_udf("string")
     def decode(arrays: pd.Series) -> pd.Series:
-        if not loaded:
-            loaded.append(Pieces(model))
-        return pd.Series([loaded[0].decode(a.tolist()) if a is not None else "" for a in arrays], dtype=object)
+        return pd.Series([loaded(model).decode(a.tolist()) if a is not None else "" for a in arrays], dtype=object)
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)
