@@ -41,7 +41,7 @@ def run_end_of_day(spark: SparkSession, base_dir: str, store_dir: str, on=None)
     gainers = wl_ops.promote_gainers(augmented, m.data.listings, m.data.watchlist, day)
     active = wl_ops.promote_active(activity_stats(augmented), m.data.listings, m.data.watchlist, day)
     promoted = gainers.select("symbol", "name").unionByName(active.select("symbol", "name"))
-    store.append_new(promoted, f"{store_dir}/watchlist_added", ["symbol"])
+    store.append_new(promoted, f"{store_dir}/watchlist_added", ["symbol"], by_day=False)
     picks = scr_ops.end_of_day_screens(augmented, m.data.listings, day)
     store.append_new(picks, f"{store_dir}/picks", ["symbol", "trade_date", "screen"])
     counts = scr_ops.screen_counts(picks)
@@ -52,10 +52,9 @@ def run_live_tick(spark: SparkSession, base_dir: str, store_dir: str) -> None:
     """Load new bars of watched symbols, store bars, events and alerts."""
     m = Market(spark, base_dir)
     frames = batch.live_tick_frames(m)
-    store.append_new(frames["quarantine"], f"{store_dir}/quarantine", ["request_id", "line_no"])
+    store.append_new(frames["quarantine"], f"{store_dir}/quarantine", ["request_id", "line_no"], by_day=False)
     bars = frames["new_bars"].withColumn("trade_date", F.to_date("ts"))
-    # trade_date in the key lets the anti-join prune the store to the tick's days.
-    store.append_new(bars, f"{store_dir}/minute_store", ["symbol", "trade_date", "ts"], ["trade_date"])
+    store.append_new(bars, f"{store_dir}/minute_store", ["symbol", "ts"])
     store.append_new(feat_ops.move_events_view(frames["events"]), f"{store_dir}/move_events", ["symbol", "ts"])
 
 
