@@ -3,8 +3,12 @@ changes nothing."""
 
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from tests.conftest import data_root
-from tickweave.plans import jobs
+from tests.synthetic import DAYS
+from tickweave.plans import batch, jobs
+from tickweave.sources.versions import VersionedTable
 
 
 def count(spark, path):
@@ -12,14 +16,52 @@ def count(spark, path):
     return spark.read.parquet(path).count() if files else 0
 
 
-def test_end_of_day_rerun_changes_nothing(spark, tmp_path):
-    base = str(data_root() / "sf0.01")
-    out = str(tmp_path / "store")
-    first = jobs.run_end_of_day(spark, base, out)
-    sizes = {t: count(spark, f"{out}/{t}") for t in ("picks", "watchlist_added", "sessions_closed", "daily_loaded")}
-    second = jobs.run_end_of_day(spark, base, out)
-    assert first == second
-    assert sizes == {t: count(spark, f"{out}/{t}") for t in sizes}
+def test_nights_build_on_each_other(spark, tmp_path):
+    """The second run of the same nights loads and adds nothing, and closes and picks the same."""
+    base, out = str(data_root() / "odd"), str(tmp_path / "store")
+    first = jobs.catch_up_run(spark, base, out).orderBy("trade_date").collect()
+    watchlist = jobs.StoredData(spark, base, out).watchlist
+    symbols = [r[0] for r in watchlist.select("symbol").collect()]
+    delivered = [r[0] for r in spark.read.parquet(f"{base}/watchlist.parquet").select("symbol").collect()]
+    added = sum(r["gainers_added"] + r["active_added"] for r in first)
+    assert len(first) > 1 and sum(r["bars_loaded"] for r in first) > 0
+    assert len(symbols) == len(delivered) + added and len(set(symbols)) == len(set(delivered)) + added
+    assert watchlist.where("name IS NULL").count() == 0
+    again = jobs.catch_up_run(spark, base, out).orderBy("trade_date").collect()
+    assert [(r["trade_date"], r["closed"], 0, 0, 0, r["picks"]) for r in first] == [tuple(r) for r in again]
+
+
+def test_correction_changes_only_its_columns(spark, tmp_path):
+    base, out = str(data_root() / "sf0.01"), str(tmp_path / "store")
+    day = [r[0] for r in batch.correct_forecasts(spark, base).where("revised = 1").select("trade_date").limit(1).collect()]
+    jobs.store_forecasts(spark, base, out, day)
+    table = jobs.forecast_table(spark, out)
+    before = {r["symbol"]: r for r in table.read().collect()}
+    jobs.store_corrections(spark, base, out, day)
+    revised = {r["symbol"]: r for r in batch.correct_forecasts(spark, base).where(F.col("trade_date").isin(day)).collect()}
+    after = table.read().collect()
+    assert len(after) == len(before) > 0 and any(r["revised"] == 1 for r in after)
+    for r in after:
+        source = revised[r["symbol"]] if r["revised"] == 1 else before[r["symbol"]]
+        assert all(r[c] == source[c] for c in ("trend", "pred_low", "buy_point"))
+
+
+def test_versioned_table(spark, tmp_path):
+    ddl = "symbol string, trade_date date, n int, m int"
+    table = VersionedTable(spark, str(tmp_path / "t"), ddl)
+    assert table.read().count() == 0
+
+    def rows(day=None):
+        return sorted((r["symbol"], r["trade_date"], r["n"], r["m"]) for r in table.read(day).collect())
+
+    table.replace(spark.createDataFrame([("a", DAYS[0], 1, 1), ("b", DAYS[0], 2, 2), ("a", DAYS[1], 3, 3)], ddl), DAYS[:2])
+    table.update(spark.createDataFrame([("a", DAYS[0], 9), ("z", DAYS[0], 9)], "symbol string, trade_date date, n int"), ["symbol", "trade_date"], ["n"])
+    assert rows() == [("a", DAYS[0], 9, 1), ("a", DAYS[1], 3, 3), ("b", DAYS[0], 2, 2)]
+    # A job that dies after writing its rows but before the log entry changes nothing.
+    spark.createDataFrame([("x", DAYS[1], 0, 0)], ddl).write.partitionBy("trade_date").parquet(str(tmp_path / "t/data/version=3"))
+    assert rows([DAYS[1]]) == [("a", DAYS[1], 3, 3)]
+    table.replace(spark.createDataFrame([], ddl), [DAYS[1]])  # a rerun without rows clears its day
+    assert rows() == [("a", DAYS[0], 9, 1), ("b", DAYS[0], 2, 2)]
 
 
 def test_replay_rerun_replaces_days(spark, tmp_path):
@@ -35,18 +77,6 @@ def test_live_tick_rerun_adds_nothing(spark, tmp_path):
     base = str(data_root() / "sf0.01")
     out = str(tmp_path / "store")
     jobs.run_live_tick(spark, base, out)
-    n = count(spark, f"{out}/minute_store")
+    n = count(spark, f"{out}/minute_bars")
     jobs.run_live_tick(spark, base, out)
-    assert count(spark, f"{out}/minute_store") == n > 0
-
-
-def test_nightly_watchlist_version_keeps_rows(spark, tmp_path):
-    base = str(data_root() / "odd")
-    out = str(tmp_path / "store")
-    jobs.run_end_of_day(spark, base, out)
-    jobs.run_end_of_day(spark, base, out)
-    nxt = spark.read.parquet(f"{out}/watchlist_versions")
-    wl = spark.read.parquet(f"{base}/watchlist.parquet")
-    assert nxt.count() == wl.count()
-    assert nxt.where("name IS NULL").count() == 0
-    assert sorted(nxt.drop("as_of").columns) == sorted(wl.columns)
+    assert count(spark, f"{out}/minute_bars") == n > 0

@@ -96,7 +96,7 @@ def test_bars_wait_for_their_forecast(spark, feed, tmp_path):
     assert sorted_rows(spark.read.parquet(signals), columns) == expected
 
 
-def test_append_reads_only_its_days(spark, tmp_path):
+def test_append_reads_only_its_days(spark, tmp_path, capsys):
     """The plan of an append filters the stored table's partitions."""
     from tickweave.sources.store import append_new
 
@@ -106,4 +106,5 @@ def test_append_reads_only_its_days(spark, tmp_path):
     append_new(table.where("symbol = '600001'"), str(tmp_path / "t"), ["symbol", "ts"])
     stored = ms.stored_days(spark, str(tmp_path / "t"), [DAYS[0]])
     assert spark.read.parquet(str(tmp_path / "t")).count() == len(rows)
-    assert "PartitionFilters: [trade_date" in stored._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    stored.explain("formatted")
+    assert any("PartitionFilters" in line and "trade_date" in line for line in capsys.readouterr().out.splitlines())
