@@ -31,12 +31,14 @@ def fold(doc_id: Column, folds: int) -> Column:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that driver and executors share for intermediate tables.
 
-    It is the session's ``spark.checkpoint.dir``.  Only where none is set, as in
-    a local session, a new temporary folder takes its place.
+    It is the session's ``spark.checkpoint.dir``.  A local session without one
+    gets a new temporary folder; on a cluster that is an error.
     """
     sc = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
         folder = tempfile.mkdtemp(prefix="tickweave-")
         sc.setCheckpointDir(folder)
     return folder
