@@ -33,6 +33,8 @@ from tickweave.llm.common import Remembered, add_ids
 #: How the byte-level vocabularies split texts into words; tokens never cross a border.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NEVER = float("inf")
+#: Words whose ids a process keeps at hand, about 200 bytes each.
+REMEMBERED = 400_000
 #: Ids that are decoded at once.
 DECODED_AT_ONCE = 1 << 16
 
@@ -80,7 +82,7 @@ class BytePairs:
         self.names = names
         self.first_join = lru_cache(1 << 17)(self.joined)
         self.shorter = lru_cache(1 << 17)(self.shorter_token)
-        self.known = Remembered(lambda word: array("i", self.cut(word.encode().decode("latin-1"))).tobytes())
+        self.known = Remembered(lambda word: array("i", self.cut(word.encode().decode("latin-1"))).tobytes(), REMEMBERED)
         self.words = regex.compile(WORDS)
         self.characters = known_characters()
         self.splitter = ByteLevel(add_prefix_space=False, use_regex=True)
