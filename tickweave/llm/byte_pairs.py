@@ -34,7 +34,7 @@ from tickweave.llm.common import Remembered, add_ids
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NEVER = float("inf")
 #: Words whose ids a process keeps at hand, about 200 bytes each.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 #: Ids that are decoded at once.
 DECODED_AT_ONCE = 1 << 16
 
