@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from tests.synthetic import DAYS
+from tests.synthetic import DAYS, daily, opening_bars, write_tables
 from tickweave.plans import batch, jobs
 from tickweave.sources.versions import VersionedTable
 
@@ -62,15 +62,35 @@ def test_versioned_table(spark, tmp_path):
     assert rows([DAYS[1]]) == [("a", DAYS[1], 3, 3)]
     table.replace(spark.createDataFrame([], ddl), [DAYS[1]])  # a rerun without rows clears its day
     assert rows() == [("a", DAYS[0], 9, 1), ("b", DAYS[0], 2, 2)]
+    table.merge(spark.createDataFrame([("b", DAYS[0], 5, 5), ("c", DAYS[2], 6, 6)], ddl), ["symbol", "trade_date"])
+    assert rows() == [("a", DAYS[0], 9, 1), ("b", DAYS[0], 5, 5), ("c", DAYS[2], 6, 6)]
+    # A rerun of a range also clears the days that have no rows any more, and only those of the range.
+    table.replace_range(spark.createDataFrame([("d", DAYS[1], 7, 7)], ddl), DAYS[0], DAYS[1])
+    assert rows() == [("c", DAYS[2], 6, 6), ("d", DAYS[1], 7, 7)]
 
 
-def test_replay_rerun_replaces_days(spark, tmp_path):
-    base = str(data_root() / "sf0.01")
-    out = str(tmp_path / "store")
+def test_replay_rerun_and_restatement(spark, tmp_path):
+    """Rerunning a month or restating late sessions leaves the records of the whole tables."""
+    base, out = str(data_root() / "odd"), str(tmp_path / "store")
     jobs.run_replay(spark, base, out)
-    n = count(spark, f"{out}/scorecard")
+    wanted = batch.session_record_merge(spark, base)
+    table = jobs.kept_results(spark, out, "session_records", wanted)
+    records = sorted(map(str, wanted.collect()))
+    assert sorted(map(str, table.read().collect())) == records
     jobs.run_replay(spark, base, out, "2025-11-01", "2025-11-30")
-    assert count(spark, f"{out}/scorecard") == n
+    jobs.run_restatement(spark, base, out)
+    assert sorted(map(str, table.read().collect())) == records
+
+
+def test_stored_forecast_of_a_locked_opening(spark, tmp_path):
+    rows = opening_bars("A", DAYS[1], 11, 11, 12, 1)
+    base = write_tables(spark, str(tmp_path / "m"), minute_bars=rows, daily_bars=[daily("A", DAYS[0], 10, 10, 10, 10, 10)])
+    out = str(tmp_path / "store")
+    jobs.store_forecasts(spark, base, out, [DAYS[1]])
+    assert jobs.forecast_table(spark, out).read().first()["trend"] == -1
+    jobs.store_locked_forecasts(spark, base, out, [DAYS[1]])
+    stored = jobs.forecast_table(spark, out).read().collect()
+    assert [(r["trend"], r["buy_point"], r["sell_point"]) for r in stored] == [(1, 11.0, 11.0)]
 
 
 def test_live_tick_rerun_adds_nothing(spark, tmp_path):

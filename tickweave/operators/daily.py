@@ -76,6 +76,25 @@ def rolling_high(base: DataFrame) -> DataFrame:
     )
 
 
+def adjusted_bars(base: DataFrame, ref: DataFrame) -> DataFrame:
+    """Prices up to the day of ``ref`` (one row, ``on_date``) at the value that a
+    share has on that day.
+
+    After a split or a dividend the previous close is restated; its ratio to the
+    close before is the step by which all earlier prices change.  A bar's factor
+    is the product of the later steps, taken backwards from the last bar, so no
+    later bar plays a part and the last one keeps its prices.
+    """
+    upto = base.join(F.broadcast(ref.select("on_date")), F.col("trade_date") <= F.col("on_date"))
+    before = F.lag("close").over(by_symbol())
+    step = F.when((F.col("prev_close") != 0) & (before != 0), as_double(F.col("prev_close")) / as_double(before)).otherwise(F.lit(1.0))
+    backwards = Window.partitionBy("symbol").orderBy(F.col("day_idx").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    factor = F.coalesce(F.product("step").over(backwards), F.lit(1.0))
+    adjusted = upto.withColumn("step", step).withColumn("factor", factor)
+    prices = [(as_double(F.col(c)) * F.col("factor")).alias(f"adj_{c}") for c in BAR_COLS[:4]]
+    return adjusted.select("symbol", "trade_date", "factor", *prices)
+
+
 def activity_stats(base: DataFrame, days: int = 9) -> DataFrame:
     """Mean amplitude (rounded half away from zero) and up-day count over the
     last ``days`` trading days, today included."""

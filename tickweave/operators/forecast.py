@@ -531,3 +531,32 @@ def session_record_view(rec: DataFrame) -> DataFrame:
         "close",
         "real_amplitude",
     )
+
+
+RECORD_FORECAST = ["open", "trend", "revised", *POINT_NAMES.values()]
+RECORD_OUTCOME = ["low", "high", "close", "real_amplitude"]
+
+
+def restated_records(present: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``present`` session records that are new or differ from the ``stored``
+    ones, with what the stored ones said and which part has changed."""
+    old = stored.select(*SESSION_KEYS, F.struct(*RECORD_FORECAST, *RECORD_OUTCOME).alias("old"))
+
+    def changed(columns: list[str]) -> Column:
+        return F.exists(F.array(*[~F.col(c).eqNullSafe(F.col(f"old.{c}")) for c in columns]), lambda x: x)
+
+    compared = present.join(old, SESSION_KEYS, "left").withColumns(
+        {
+            "is_new": F.col("old").isNull(),
+            "forecast_changed": changed(RECORD_FORECAST),
+            "outcome_changed": changed(RECORD_OUTCOME),
+        }
+    )
+    return compared.where("is_new OR forecast_changed OR outcome_changed").select(
+        *SESSION_KEYS,
+        "is_new",
+        "forecast_changed",
+        "outcome_changed",
+        *[F.col(f"old.{c}").alias(f"old_{c}") for c in ("buy_point", "sell_point", "close")],
+        *[c for c in present.columns if c not in SESSION_KEYS],
+    )

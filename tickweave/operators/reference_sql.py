@@ -78,6 +78,9 @@ REFERENCE_QUERIES = (
     "weakest_digest",
     "route_digests",
     "route_alerts",
+    "trade_point_backtest",
+    "locked_open_forecasts",
+    "adjusted_daily_bars",
 )
 
 

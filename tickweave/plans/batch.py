@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.functions.exprs import clock, parse_clock
+from tickweave.operators import backtest as bt_ops
 from tickweave.operators import bars as bars_ops
 from tickweave.operators import calendar as cal_ops
 from tickweave.operators import daily as daily_ops
@@ -84,6 +85,12 @@ def activity_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return Market(spark, base_dir).activity
 
 
+def adjusted_daily_bars(spark: SparkSession, base_dir: str, ref=None) -> DataFrame:
+    """Daily prices up to ``ref`` (default: the latest trading day), made comparable across splits and dividends."""
+    m = Market(spark, base_dir)
+    return daily_ops.adjusted_bars(m.daily, m.on_day(ref))
+
+
 # ------------------------------------------------------------------ minute bars
 def clean_minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return bars_ops.clean_view(Market(spark, base_dir).bars)
@@ -137,6 +144,31 @@ def session_record_merge(spark: SparkSession, base_dir: str, profile=LIVE) -> Da
     return fc_ops.session_record_view(Market(spark, base_dir).record(_profile(profile)))
 
 
+def locked_open_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Openings locked at the upper limit, forecast as rising, with whether the lock held."""
+    return bt_ops.locked_open_forecasts(bt_ops.session_days(Market(spark, base_dir).bars))
+
+
+def restate_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Session records that late or revised bars have changed since the evening of their day.
+
+    A session without a late bar keeps its record, so only the others are computed,
+    once with the bars of that evening and once with all.
+    """
+    m = Market(spark, base_dir)
+    rows = m.data.minute_bars
+    dated = rows.withColumn("trade_date", F.to_date("ts"))
+    on_time = F.to_date("received_at") <= F.col("trade_date")
+    touched = dated.where(~on_time).select("symbol", "trade_date").distinct()
+    affected = dated.join(touched, ["symbol", "trade_date"], "left_semi")
+
+    def records(part: DataFrame) -> DataFrame:
+        bars = bars_ops.clean_minute_bars(part.select(*rows.columns), m.previous)
+        return fc_ops.session_record_view(fc_ops.session_record(ses_ops.session_summary(bars), m.bands))
+
+    return fc_ops.restated_records(records(affected), records(affected.where(on_time)))
+
+
 # ------------------------------------------------------------------ signals
 def intraday_drawdown(spark: SparkSession, base_dir: str, min_pct: str = "13") -> DataFrame:
     return sig_ops.intraday_drawdown(Market(spark, base_dir).bars, min_pct)
@@ -419,6 +451,22 @@ def screen_next_day_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     return eval_ops.screen_next_day_returns(scr_ops.all_screens(m.daily), m.daily)
 
 
+def _backtest(m: Market) -> DataFrame:
+    return bt_ops.trade_point_backtest(bt_ops.session_days(m.bars), m.bands)
+
+
+def trade_point_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A trade at the forecast buy and sell points of every session that reaches them."""
+    return _backtest(Market(spark, base_dir))
+
+
+def strategy_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The account that trading the watched symbols at their forecast points would have made, by day."""
+    m = Market(spark, base_dir)
+    promoted = wl_ops.watchlist_evolution(m.daily, m.activity, m.data.listings, m.data.watchlist.limit(0))
+    return bt_ops.strategy_replay(_backtest(m), bt_ops.first_watched(m.data.watchlist, promoted), m.calendar)
+
+
 # ------------------------------------------------------------------ summaries
 def market_breadth(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Market(spark, base_dir)

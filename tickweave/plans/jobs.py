@@ -147,6 +147,12 @@ def store_forecasts(spark: SparkSession, base_dir: str, store_dir: str, days: li
     forecast_table(spark, store_dir).replace(forecasts.withColumn("revised", F.lit(None).cast("int")), days)
 
 
+def store_locked_forecasts(spark: SparkSession, base_dir: str, store_dir: str, days: list) -> None:
+    """Openings locked at the upper limit count as rising in the stored forecasts of ``days``."""
+    locked = batch.locked_open_forecasts(spark, base_dir).where(F.col("trade_date").isin(days))
+    forecast_table(spark, store_dir).update(locked, fc_ops.SESSION_KEYS, POINTS)
+
+
 def store_corrections(spark: SparkSession, base_dir: str, store_dir: str, days: list) -> None:
     """At 10:30: checked sessions are marked, revised ones get their new trend and points."""
     corrections = fc_ops.correct_view(Market(spark, base_dir).correction()).where(F.col("trade_date").isin(days)).persist()
@@ -168,14 +174,25 @@ def run_live_tick(spark: SparkSession, base_dir: str, store_dir: str) -> None:
     store.append_new(bars, f"{store_dir}/minute_bars", ["symbol", "ts"])
 
 
+def kept_results(spark: SparkSession, store_dir: str, name: str, rows: DataFrame) -> VersionedTable:
+    """The stored table ``name`` with the columns of ``rows``."""
+    return VersionedTable(spark, f"{store_dir}/{name}", ", ".join(f"{c} {t}" for c, t in rows.dtypes))
+
+
 def run_replay(spark: SparkSession, base_dir: str, store_dir: str, date_from=None, date_to=None) -> None:
     """Per-session records and the daily scorecard; a rerun of a date range
     replaces only those dates."""
-    m = Market(spark, base_dir)
-    record = m.record()
+    record = Market(spark, base_dir).record()
     if date_from is not None:
         record = record.where(F.col("trade_date") >= F.lit(date_from))
     if date_to is not None:
         record = record.where(F.col("trade_date") <= F.lit(date_to))
-    store.replace_days(fc_ops.session_record_view(record), f"{store_dir}/session_records")
-    store.replace_days(replay_scorecard(record), f"{store_dir}/scorecard")
+    for name, rows in (("session_records", fc_ops.session_record_view(record)), ("scorecard", replay_scorecard(record))):
+        kept_results(spark, store_dir, name, rows).replace_range(rows, date_from, date_to)
+
+
+def run_restatement(spark: SparkSession, base_dir: str, store_dir: str) -> None:
+    """After late bars have come: the session records that they change are stored anew, the others stay."""
+    restated = batch.restate_sessions(spark, base_dir)
+    rows = restated.select(*batch.session_record_merge(spark, base_dir).columns)
+    kept_results(spark, store_dir, "session_records", rows).merge(rows, fc_ops.SESSION_KEYS)
