@@ -126,6 +126,24 @@ def test_context_is_taken_by_position(documents):
     assert masked == [want or text for text, want in cases.items()]
 
 
+def test_text_full_of_addresses(spark, documents):
+    """Matches far apart and in different parts of the walk keep their places and their context (made-up data)."""
+    cases = ["call é 030 1234567 or 030 7654321, x@example.com", "order 030 1234567", "10.0.0.1"]
+    text = "; ".join(cases * 500)
+    spans = [(r["start"], r["end"], r["kind"]) for r in find_personal_data(documents([text])).first()["spans"]]
+    found = [("x@example.com", "email"), ("10.0.0.1", "ip"), ("030 1234567", "local_phone"), ("030 7654321", "local_phone")]
+    wanted = [(m.start(), m.end(), kind) for part, kind in found for m in re.finditer(re.escape(part), text) if text[m.start() - 6 : m.start()] != "order "]
+    near_call = [s for s in spans if s[2] == "local_phone" and text[s[0] - 6 : s[0]] == "order "]
+    assert sorted(set(spans) - set(near_call)) == sorted(wanted)
+    masked = mask_personal_data(documents([text])).first()["text"]
+    pieces, at = [], 0
+    for start, end, kind in spans:
+        pieces += [text[at:start], {"email": "<EMAIL>", "ip": "<IP>"}.get(kind, "<PHONE>")]
+        at = end
+    assert masked == "".join(pieces) + text[at:]
+
+
+
 def words(stems, seed, n=120):
     draw = random.Random(seed)
     return " ".join("".join(draw.choices(stems, k=draw.randint(1, 3))) for _ in range(n))

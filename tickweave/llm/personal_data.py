@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 MARK = "\x01"
 #: Characters before and after a match in which context words count.
 NEARBY = 40
+#: Elements that a walk over matches handles at a time.
+CHUNK = 128
 #: Points that a span needs, and what words near it add or take.  A word for a
 #: kind outweighs one against it: better to mask too much than to leave a number.
 THRESHOLD, RAISE, LOWER = 50, 40, 20
@@ -138,12 +140,23 @@ def _score(kind: Kind, nearby: Column) -> Column:
     return F.lit(kind.score) + F.when(holds(kind.context), RAISE).otherwise(0) - F.when(holds(OTHER_NUMBERS), LOWER).otherwise(0)
 
 
+def in_chunks(values: Column) -> Column:
+    """An array that is not empty, cut into arrays of up to CHUNK elements.
+
+    Growing an array copies it each time; a walk that grows one short array per
+    chunk takes linear time on texts with any number of matches.
+    """
+    last = lambda all_: F.floor((F.size(all_) - 1) / CHUNK).cast("int")
+    cut = lambda all_: F.transform(F.sequence(F.lit(0), last(all_)), lambda i: F.slice(all_, i * CHUNK + 1, F.lit(CHUNK)))
+    return F.flatten(F.transform(F.array(values), cut))
+
+
 def find_kind(marked: Column, kind: Kind) -> Column:
     """Spans of one kind, from a text marked by `mark_kind`."""
     parts = F.split(marked, MARK, -1)
     empty = F.array().cast("array<struct<start:int,end:int,kind:string>>")
     # `before` holds one character more than counts, to show whether a word starts after it.
-    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("part"), F.lit(" ").alias("before"), F.lit("").alias("follows"), empty.alias("found"))
+    start = [F.lit(0).alias("at"), F.lit(0).alias("part"), F.lit(" ").alias("before"), F.lit("").alias("follows")]
     width = 3 if kind.context else 2
 
     def step(state: Column, part: Column) -> Column:
@@ -165,7 +178,15 @@ def find_kind(marked: Column, kind: Kind) -> Column:
             F.when(good, F.array_append(state["found"], span)).otherwise(state["found"]).alias("found"),
         )
 
-    return F.when(F.contains(marked, F.lit(MARK)), F.aggregate(parts, start, step, lambda state: state["found"])).otherwise(empty)
+    def walk(state: Column, chunk: Column) -> Column:
+        """The state after a chunk; `found` gains the chunk's spans as one element."""
+        place = [state[c].alias(c) for c in ("at", "part", "before", "follows")]
+        done = lambda s: F.struct(*[s[c].alias(c) for c in ("at", "part", "before", "follows")], F.array_append(state["found"], s["found"]).alias("found"))
+        return F.aggregate(chunk, F.struct(*place, empty.alias("found")), step, done)
+
+    none = F.array().cast("array<array<struct<start:int,end:int,kind:string>>>")
+    found = F.aggregate(in_chunks(parts), F.struct(*start, none.alias("found")), walk, lambda state: F.flatten(state["found"]))
+    return F.when(F.contains(marked, F.lit(MARK)), found).otherwise(empty)
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", kinds: list[Kind] = KINDS) -> DataFrame:
@@ -202,15 +223,28 @@ def mask_personal_data(docs: DataFrame, text: str = "text", kinds: list[Kind] =
     names = F.create_map(*[x for k in kinds for x in (F.lit(k.name), F.lit(k.replacement))])
     found = find_personal_data(docs.withColumn("__all", F.struct("*")), text, kinds)
     source = F.col(text)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(state: Column, span: Column) -> Column:
-        between = F.substring(source, state["at"] + 1, span["start"] - state["at"])
+        between = F.substring(state["text"], state["at"] + 1, span["start"] - state["base"] - state["at"])
         parts = F.concat(state["parts"], F.array(between, names[span["kind"]]))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(span["start"] >= state["at"], parts).otherwise(state["parts"]).alias("parts"))
+        return F.struct(
+            state["text"].alias("text"),
+            state["base"].alias("base"),
+            F.greatest(state["at"], span["end"] - state["base"]).alias("at"),
+            F.when(span["start"] >= state["base"] + state["at"], parts).otherwise(state["parts"]).alias("parts"),
+        )
+
+    def walk(state: Column, chunk: Column) -> Column:
+        """Masks a chunk's stretch of the text, which is cut out first: finding a place takes time by its distance."""
+        end = F.array_max(F.transform(chunk, lambda s: s["end"]))
+        stretch = F.substring(source, state["at"] + 1, F.greatest(end - state["at"], F.lit(0)))
+        begin = F.struct(stretch.alias("text"), state["at"].alias("base"), F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+        done = lambda s: F.struct((s["base"] + s["at"]).alias("at"), F.array_append(state["parts"], F.array_join(s["parts"], "")).alias("parts"))
+        return F.aggregate(chunk, begin, step, done)
 
     def finish(state: Column) -> Column:
         return F.concat(F.array_join(state["parts"], ""), F.substring(source, state["at"] + 1, F.length(source)))
 
-    masked = F.when(F.size("spans") > 0, F.aggregate("spans", start, step, finish)).otherwise(source)
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    masked = F.when(F.size("spans") > 0, F.aggregate(in_chunks(F.col("spans")), start, walk, finish)).otherwise(source)
     return found.select(masked.alias("__masked"), "__all").select("__all.*", "__masked").withColumn(text, F.col("__masked")).drop("__masked")
