@@ -100,3 +100,20 @@ def test_live_tick_rerun_adds_nothing(spark, tmp_path):
     n = count(spark, f"{out}/minute_bars")
     jobs.run_live_tick(spark, base, out)
     assert count(spark, f"{out}/minute_bars") == n > 0
+
+
+def test_trading_day(spark, tmp_path):
+    """The day's sessions agree with the jobs on whole tables; a second run returns and stores the same."""
+    base, out = str(data_root() / "odd"), str(tmp_path / "store")
+    on = batch.signal_feed(spark, base).join(spark.read.parquet(f"{base}/watchlist.parquet").select("symbol"), "symbol", "left_semi").groupBy(
+        F.to_date("ts").alias("d")).count().orderBy(F.desc("count"), "d").first()["d"]
+    first = sorted(map(tuple, jobs.trading_day_run(spark, base, out, on).collect()), key=str)
+    sizes = {t: count(spark, f"{out}/{t}") for t in ("minute_bars", "move_events", "signals", "outbox", "digest_outbox")}
+    assert sorted(map(tuple, jobs.trading_day_run(spark, base, out, on).collect()), key=str) == first
+    assert {t: count(spark, f"{out}/{t}") for t in sizes} == sizes and sizes["signals"] > 0
+    opened = {r["symbol"]: (r["prev_close"], r["high12"]) for r in batch.open_watch_sessions(spark, base).where(F.col("trade_date") == on).collect()}
+    assert {r[0]: r[2:4] for r in first} == opened
+    records = {r["symbol"]: tuple(r)[3:] for r in batch.session_record_merge(spark, base).where(F.col("trade_date") == on).collect()}
+    assert {r[0]: r[4:-4] for r in first if r[5] is not None} == {s: r for s, r in records.items() if s in opened}
+    signals = dict(batch.signal_feed(spark, base).where(F.to_date("ts") == F.lit(on)).groupBy("symbol").count().collect())
+    assert {r[0]: r[-1] for r in first} == {s: signals.get(s, 0) for s in opened}

@@ -54,7 +54,7 @@ def test_one_pass_signal_feed_equals_signal_jobs(spark, folder):
     def key(rs):
         return sorted((r[0], r[1], r[2], None if r[3] is None else round(r[3], 9)) for r in rs)
 
-    one = key(batch._signal_feed(m).select(*cols).collect())
+    one = key(batch.signals_of(m).select(*cols).collect())
     parts = key(batch.signal_union(m).select(*cols).collect())
     assert len(one) > 0
     assert one == parts

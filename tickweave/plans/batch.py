@@ -203,7 +203,7 @@ def weakest_watched(spark: SparkSession, base_dir: str, k: int = 6) -> DataFrame
     return sig_ops.weakest_view(_weakest(Market(spark, base_dir), k))
 
 
-def _digests(m: Market, k: int = 6, until: str = "09:42") -> DataFrame:
+def digests_of(m: Market, k: int = 6, until: str = "09:42") -> DataFrame:
     watched = m.data.watchlist.select("symbol").distinct()
     early = m.bars.where(clock(F.col("ts")) <= parse_clock(until)).join(watched, "symbol", "left_semi")
     feats = feat_ops.minute_features(early)
@@ -211,7 +211,7 @@ def _digests(m: Market, k: int = 6, until: str = "09:42") -> DataFrame:
 
 
 def weakest_digest(spark: SparkSession, base_dir: str, k: int = 6) -> DataFrame:
-    return _digests(Market(spark, base_dir), k)
+    return digests_of(Market(spark, base_dir), k)
 
 
 def buy_point_touches(spark: SparkSession, base_dir: str, since: str = "10:00") -> DataFrame:
@@ -224,7 +224,7 @@ def buy_zone_signals(spark: SparkSession, base_dir: str, after: str = "09:41", u
     return sig_ops.buy_zone_signals(m.bars, m.forecast(), after, until)
 
 
-def _signal_feed(m: Market) -> DataFrame:
+def signals_of(m: Market) -> DataFrame:
     return sig_ops.signal_feed(m.bars, m.rolling, m.data.watchlist, m.forecast())
 
 
@@ -242,10 +242,10 @@ def signal_union(m: Market) -> DataFrame:
 
 
 def signal_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _signal_feed(Market(spark, base_dir))
+    return signals_of(Market(spark, base_dir))
 
 
-def _alerts(m: Market) -> DataFrame:
+def alerts_of(m: Market) -> DataFrame:
     held = sig_ops.held_move_alerts(m.events).select("symbol", "ts")
     plunge = sig_ops.opening_plunge(m.bars).where(F.col("alert")).select("symbol", "ts")
     return held.unionByName(plunge)
@@ -253,12 +253,12 @@ def _alerts(m: Market) -> DataFrame:
 
 def route_alerts(spark: SparkSession, base_dir: str, hours_only: bool = False, first_only: bool = False) -> DataFrame:
     m = Market(spark, base_dir)
-    return sig_ops.route_alerts(_alerts(m), m.data.recipients, m.data.listings, hours_only, first_only)
+    return sig_ops.route_alerts(alerts_of(m), m.data.recipients, m.data.listings, hours_only, first_only)
 
 
 def route_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Market(spark, base_dir)
-    return sig_ops.route_digests(_digests(m), m.data.recipients)
+    return sig_ops.route_digests(digests_of(m), m.data.recipients)
 
 
 # ------------------------------------------------------------------ screens
@@ -483,7 +483,7 @@ def recalibrated_session_record(spark: SparkSession, base_dir: str) -> DataFrame
 
 def signal_hit_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Market(spark, base_dir)
-    return sum_ops.signal_hit_rates(_signal_feed(m), m.bars, m.closes())
+    return sum_ops.signal_hit_rates(signals_of(m), m.bars, m.closes())
 
 
 # ------------------------------------------------------------------ ingestion

@@ -13,6 +13,7 @@ from tickweave.functions.exprs import UNKNOWN_NAME
 from tickweave.operators import features as feat_ops
 from tickweave.operators import forecast as fc_ops
 from tickweave.operators import screens as scr_ops
+from tickweave.operators import signals as sig_ops
 from tickweave.operators import watchlist as wl_ops
 from tickweave.operators.bars import clean_minute_bars, close_sessions
 from tickweave.operators.evaluation import replay_scorecard
@@ -55,6 +56,22 @@ class StoredData(MarketData):
         return rows
 
 
+class LiveDay(StoredData):
+    """What the live jobs of one day need: its minute bars and the daily history, of watched symbols only."""
+
+    def __init__(self, spark: SparkSession, base_dir: str, store_dir: str, on):
+        super().__init__(spark, base_dir, store_dir)
+        self.on = on
+
+    def table(self, name: str) -> DataFrame:
+        rows = super().table(name)
+        if name == "minute_bars":
+            rows = rows.where(F.to_date("ts") == F.lit(self.on))
+        if name in ("minute_bars", "daily_bars"):
+            rows = rows.join(self.watchlist.select("symbol").distinct(), "symbol", "left_semi").select(*rows.columns)
+        return rows
+
+
 def stored_market(spark: SparkSession, base_dir: str, store_dir: str) -> Market:
     m = Market(spark, base_dir)
     m.data = StoredData(spark, base_dir, store_dir)
@@ -179,6 +196,46 @@ def kept_results(spark: SparkSession, store_dir: str, name: str, rows: DataFrame
     return VersionedTable(spark, f"{store_dir}/{name}", ", ".join(f"{c} {t}" for c, t in rows.dtypes))
 
 
+def trading_day_run(spark: SparkSession, base_dir: str, store_dir: str | None = None, on=None) -> DataFrame:
+    """The live day in one run, by default the latest: one row per session opened for a watched symbol.
+
+    Loads the landed minute responses, then forecasts, corrects and closes the
+    day's sessions, appends their signals, alerts and digests, and takes the
+    closes over into the watchlist.  Run again on the same store, it returns the
+    same rows and appends nothing.  Without ``store_dir`` the results go to a new
+    folder under ``spark.checkpoint.dir``.
+    """
+    store_dir = store_dir or store.new_store_folder(spark)
+    run_live_tick(spark, base_dir, store_dir)
+    m = stored_market(spark, base_dir, store_dir)
+    on = m.on_day(on).first()["on_date"]
+    m.data = LiveDay(spark, base_dir, store_dir, on)
+    watchlist, keys = m.data.watchlist, fc_ops.SESSION_KEYS
+
+    signals = batch.signals_of(m).persist()
+    store.append_new(signals, f"{store_dir}/signals", ["symbol", "ts", "kind"])
+    alerts = sig_ops.route_alerts(batch.alerts_of(m), m.data.recipients, m.data.listings)
+    store.append_new(alerts, f"{store_dir}/outbox", ["symbol", "recipient", "ts"])
+    digests = sig_ops.route_digests(batch.digests_of(m), m.data.recipients)
+    store.append_new(digests, f"{store_dir}/digest_outbox", ["ts", "recipient", "route"])
+
+    opened = wl_ops.open_watch_sessions(m.daily, m.calendar, watchlist).where(F.col("trade_date") == F.lit(on))
+    bars = m.bars.groupBy(*keys).agg(F.count(F.lit(1)).alias("bars"))
+    moves = m.features.groupBy(*keys).agg(*[F.max_by(c, "ts").alias(c) for c in ("surge_count", "plunge_count")])
+    signalled = store.with_day(signals).groupBy(*keys).agg(F.count(F.lit(1)).alias("signals"))
+    sessions = opened.select(*keys, "prev_close", "high12")
+    for part in (fc_ops.session_record_view(m.record()).drop("prev_close"), bars, moves, signalled):
+        sessions = sessions.join(part, keys, "left")
+    sessions = sessions.fillna(0, ["bars", "surge_count", "plunge_count", "signals"])
+    stored = kept_results(spark, store_dir, "live_sessions", sessions)
+    stored.replace(sessions, [on])
+    signals.unpersist()
+
+    prices = wl_ops.refresh_watchlist_prices(watchlist, m.closes())
+    m.data.kept_watchlist.replace(store.keyed_update(watchlist, prices, ["symbol"], ["last_price", "prev_close"]))
+    return stored.read([on])
+
+
 def run_replay(spark: SparkSession, base_dir: str, store_dir: str, date_from=None, date_to=None) -> None:
     """Per-session records and the daily scorecard; a rerun of a date range
     replaces only those dates."""
