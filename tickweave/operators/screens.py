@@ -28,13 +28,11 @@ def with_history(base: DataFrame, offsets) -> DataFrame:
     return base.withColumns(cols)
 
 
-def three_rising_days(base: DataFrame) -> DataFrame:
-    h = with_history(base, (1, 2))
-
+def rising_condition() -> Column:
     def up(p: str) -> Column:
         return F.col(p + "close") > F.col(p + "open")
 
-    cond = (
+    return (
         up("")
         & up("d1.")
         & up("d2.")
@@ -45,7 +43,10 @@ def three_rising_days(base: DataFrame) -> DataFrame:
         & (F.col("d2.chg_x") < 8)
         & _not_prefix("68")
     )
-    return h.where(cond).select("symbol", "trade_date")
+
+
+def three_rising_days(base: DataFrame) -> DataFrame:
+    return with_history(base, (1, 2)).where(rising_condition()).select("symbol", "trade_date")
 
 
 def strong_gainers(base: DataFrame, min_pct: str = "9") -> DataFrame:
@@ -72,11 +73,15 @@ def limit_up_streaks(base: DataFrame, cap: int = STREAK_CAP, min_pct: str = "9")
 
 
 def two_day_pullback(base: DataFrame) -> DataFrame:
-    h = with_history(base, (1,))
-    pull = pct(F.col("d1.high") - F.col("close"), F.col("prev_close"))
-    h = h.withColumn("pull_x", pull)
-    cond = (F.col("chg_x") > dec(-18)) & (F.col("pull_x") > dec(10)) & _not_prefix("68")
-    return h.where(cond).select("symbol", "trade_date", as_double(round_away(F.col("pull_x"))).alias("score"))
+    return with_history(base, (1,)).where(pullback_condition()).select("symbol", "trade_date", as_double(round_away(pullback())).alias("score"))
+
+
+def pullback() -> Column:
+    return pct(F.col("d1.high") - F.col("close"), F.col("prev_close"))
+
+
+def pullback_condition() -> Column:
+    return (F.col("chg_x") > dec(-18)) & (pullback() > dec(10)) & _not_prefix("68")
 
 
 def doji_condition() -> Column:
@@ -88,16 +93,22 @@ def doji_screen(base: DataFrame) -> DataFrame:
     return base.where(doji_condition() & _not_prefix("68")).select("symbol", "trade_date")
 
 
-def deep_retracement(base: DataFrame) -> DataFrame:
-    h = base.withColumn("high12", F.max("high").over(by_symbol().rangeBetween(-11, 0)))
+def high12() -> Column:
+    return F.max("high").over(by_symbol().rangeBetween(-11, 0))
+
+
+def retracement_condition() -> Column:
     floor = F.when(F.col("symbol").startswith("30"), dec(-13)).otherwise(dec("-9.5"))
-    cond = (
+    return (
         (ratio(F.col("low"), F.col("high12")) < dec("0.76"))
         & (F.col("high") > 2)
         & (F.col("chg_x") > floor)
         & _not_prefix("68")
     )
-    return h.where(cond).select(
+
+
+def deep_retracement(base: DataFrame) -> DataFrame:
+    return base.withColumn("high12", high12()).where(retracement_condition()).select(
         "symbol", "trade_date", as_double(round_away(ratio(F.col("close"), F.col("high12")))).alias("score")
     )
 
@@ -196,20 +207,38 @@ def watchlist_doji(base: DataFrame, watchlist: DataFrame, prefix: str = "300") -
     return d.join(watched, "symbol", "left_semi").select("symbol", "trade_date")
 
 
-def all_screens(base: DataFrame) -> DataFrame:
-    """Screens 1 to 6 as one (symbol, trade_date, screen, score) table."""
-    parts = [
-        three_rising_days(base).select("symbol", "trade_date", F.lit(1).alias("screen"), F.lit(None).cast("double").alias("score")),
-        strong_gainers(base).select("symbol", "trade_date", F.lit(2).alias("screen"), F.lit(None).cast("double").alias("score")),
-        limit_up_streaks(base).select("symbol", "trade_date", F.lit(3).alias("screen"), F.col("streak").cast("double").alias("score")),
-        two_day_pullback(base).select("symbol", "trade_date", F.lit(4).alias("screen"), "score"),
-        doji_screen(base).select("symbol", "trade_date", F.lit(5).alias("screen"), F.lit(None).cast("double").alias("score")),
-        deep_retracement(base).select("symbol", "trade_date", F.lit(6).alias("screen"), "score"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("screen", F.col("screen").cast("int"))
+def all_screens(base: DataFrame, min_pct: str = "9") -> DataFrame:
+    """Screens 1 to 6 as one (symbol, trade_date, screen, score) table, with the
+    change of the next trading day (``next_chg``).
+
+    One pass over each symbol's history: every bar yields the screens it passes.
+    A strong day's streak goes back to the last day that was not strong or had no bar.
+    """
+    strong = F.coalesce(F.col("chg_x") > dec(min_pct), F.lit(False))
+    h = with_history(base, (1, 2)).withColumns(
+        {
+            "high12": high12(),
+            "next_chg": at_offset(-1, "chg_x")["chg_x"],
+            "broken": F.when(~strong, F.col("day_idx")).when(F.coalesce(F.lag("day_idx").over(by_symbol()), F.lit(0)) != F.col("day_idx") - 1, F.col("day_idx") - 1),
+        }
+    )
+    since = F.max("broken").over(by_symbol().rowsBetween(Window.unboundedPreceding, 0))
+    h = h.withColumn("streak", F.least(F.col("day_idx") - F.coalesce(since, F.lit(0)), F.lit(STREAK_CAP)))
+
+    def passed(screen: int, condition: Column, score: Column | None = None) -> Column:
+        value = F.lit(None) if score is None else score
+        return F.when(condition, F.struct(F.lit(screen).alias("screen"), value.cast("double").alias("score")))
+
+    screens = F.array(
+        passed(1, rising_condition()),
+        passed(2, strong & _not_prefix("68")),
+        passed(3, strong & _not_prefix("688"), F.col("streak")),
+        passed(4, pullback_condition(), as_double(round_away(pullback()))),
+        passed(5, doji_condition() & _not_prefix("68")),
+        passed(6, retracement_condition(), as_double(round_away(ratio(F.col("close"), F.col("high12"))))),
+    )
+    picks = h.select("symbol", "trade_date", "next_chg", F.explode(F.array_compact(screens)).alias("s"))
+    return picks.select("symbol", "trade_date", F.col("s.screen").alias("screen"), F.col("s.score").alias("score"), "next_chg")
 
 
 # Trading days of history the screens read before their date: the longest
