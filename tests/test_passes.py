@@ -16,3 +16,9 @@ def tables(spark, path) -> str:
 
 def test_next_day_returns_read_the_daily_bars_once(spark, tmp_path):
     assert scans(batch.screen_next_day_returns(spark, tables(spark, tmp_path))) == 1
+
+
+def test_hit_rates_read_no_bars_beside_signals_and_closes(spark, tmp_path):
+    base = tables(spark, tmp_path)
+    parts = scans(batch.signal_feed(spark, base)) + scans(batch.close_sessions(spark, base))
+    assert scans(batch.signal_hit_rates(spark, base)) <= parts

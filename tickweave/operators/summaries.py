@@ -87,11 +87,14 @@ def signal_hit_rates(signals: DataFrame, bars: DataFrame, closes: DataFrame) ->
     """Per signal kind, how often the close lay on the signalled side of the signal's bar.
 
     A held plunge signals down, every other kind up.  A signal counts once its
-    session is closed, if its bar came before the closing one.
+    session is closed, if its bar came before the closing one.  Signals that
+    carry their bar's ``price`` (``bar_signals``) need no second look at the bars.
     """
-    price = bars.select("symbol", "ts", "trade_date", F.col("close").alias("price"))
+    if "price" not in signals.columns:
+        price = bars.select("symbol", "ts", "trade_date", F.col("close").alias("price"))
+        signals = signals.select("symbol", "ts", "kind").join(price, ["symbol", "ts"], "left")
     ends = closes.select("symbol", "trade_date", F.col("close").alias("end"), "prev_close")
-    j = signals.select("symbol", "ts", "kind").join(price, ["symbol", "ts"], "left").join(ends, ["symbol", "trade_date"], "left")
+    j = signals.join(ends, ["symbol", "trade_date"], "left")
     scored = F.col("end").isNotNull() & F.col("price").isNotNull() & (clock(F.col("ts")) < 14 * 3600 + 59 * 60)
     hit = F.when(F.col("kind") == "held_plunge", F.col("end") < F.col("price")).otherwise(F.col("end") > F.col("price"))
     move = 100 * (F.col("end") - F.col("price")).cast("double") / F.col("prev_close").cast("double")
