@@ -114,11 +114,12 @@ def test_a_day_is_appended_as_few_files(spark, tmp_path):
     from tickweave.sources.store import append_new
 
     rows = [bar(f"{600000 + i}", minute(day, "09:31"), 10, 10, 10, 10) for day in DAYS[:2] for i in range(60)]
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "30")
     try:
         append_new(spark.createDataFrame(rows, ddl("minute_bars")).repartition(12), str(tmp_path / "t"), ["symbol", "ts"])
     finally:
-        spark.conf.unset("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     assert spark.read.parquet(str(tmp_path / "t")).count() == len(rows)
     for day in DAYS[:2]:
         assert len(list((tmp_path / "t" / f"trade_date={day}").glob("*.parquet"))) <= 2
