@@ -123,3 +123,24 @@ def test_a_day_is_appended_as_few_files(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "t")).count() == len(rows)
     for day in DAYS[:2]:
         assert len(list((tmp_path / "t" / f"trade_date={day}").glob("*.parquet"))) <= 2
+
+
+def test_many_small_days_are_written_by_several_tasks(spark, tmp_path):
+    from tickweave.sources.store import append_new
+
+    days = [dt.date(2025, 3, 1) + dt.timedelta(days=i) for i in range(20)]
+    rows = spark.createDataFrame([("600001", minute(day, "09:31")) for day in days], "symbol string, ts timestamp_ntz")
+    append_new(rows, str(tmp_path / "t"), ["symbol", "ts"], days=days)
+    files = list((tmp_path / "t").glob("trade_date=*/part-*.parquet"))
+    assert len(files) == len(days)
+    assert len({file.name.split("-")[1] for file in files}) > 1
+
+
+def test_percent_rules_without_division(spark):
+    from tickweave.functions.exprs import dec, pct, pct_above, pct_below
+
+    values = [(a, b) for a in ("-3.00", "0.00", "3.00", "3.01") for b in ("-100.00", "0.00", "100.00", None)]
+    rows = spark.createDataFrame(values, "a string, b string").selectExpr("CAST(a AS decimal(12,2)) a", "CAST(b AS decimal(12,2)) b")
+    exact = pct(rows.a, rows.b)
+    for above, divided in ((pct_above(rows.a, rows.b, 3), exact > dec(3)), (pct_below(rows.a, rows.b, 3), exact < dec(3))):
+        assert rows.where(~above.eqNullSafe(divided)).count() == 0
