@@ -1,7 +1,9 @@
 """Composite jobs read the bars once, however many screens or signals they look at."""
 
-from tests.synthetic import DAYS, bar, daily, minute, write_tables
+from tests.synthetic import DAYS, bar, daily, ddl, minute, write_tables
+from tickweave.operators.bars import latest_deliveries
 from tickweave.plans import batch
+from tickweave.sources.store import with_day
 
 
 def scans(query) -> int:
@@ -22,3 +24,12 @@ def test_hit_rates_read_no_bars_beside_signals_and_closes(spark, tmp_path):
     base = tables(spark, tmp_path)
     parts = scans(batch.signal_feed(spark, base)) + scans(batch.close_sessions(spark, base))
     assert scans(batch.signal_hit_rates(spark, base)) <= parts
+
+
+def test_bars_that_lie_by_session_are_not_shuffled_again(spark):
+    old, new = (bar("600001", minute(DAYS[0], "09:31"), px, px, px, px, received=minute(DAYS[0], at)) for px, at in ((10, "09:32"), (11, "09:33")))
+    rows = with_day(spark.createDataFrame([old, new, new], ddl("minute_bars"))).repartition("symbol", "trade_date")
+    bars = latest_deliveries(rows, placed=True)
+    assert bars._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert bars.collect() == latest_deliveries(rows.drop("trade_date")).collect()
+    assert [float(r.close) for r in bars.collect()] == [11]
