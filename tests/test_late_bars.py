@@ -144,3 +144,22 @@ def test_percent_rules_without_division(spark):
     exact = pct(rows.a, rows.b)
     for above, divided in ((pct_above(rows.a, rows.b, 3), exact > dec(3)), (pct_below(rows.a, rows.b, 3), exact < dec(3))):
         assert rows.where(~above.eqNullSafe(divided)).count() == 0
+
+
+def test_a_crowded_day_is_the_work_of_several_tasks(spark, tmp_path):
+    """Made-up feed: twenty days, one of which has most of the bars, each delivered twice."""
+    days = [dt.date(2025, 3, 1) + dt.timedelta(days=i) for i in range(20)]
+    sessions = [("600001", day) for day in days] + [(f"{600002 + i}", days[7]) for i in range(60)]
+    rows = [bar(s, minute(d, "09:31"), px, px, px, px, received=minute(d, at)) for s, d in sessions for px, at in ((10, "09:32"), (11, "09:40"))]
+    tables = write_tables(spark, str(tmp_path / "tables"), minute_bars=rows)
+    previous = spark.createDataFrame([(s, d, 10) for s, d in sessions], "symbol string, trade_date date, prev_close int").selectExpr("symbol", "trade_date", "CAST(prev_close AS decimal(12,2)) prev_close")
+    store, cp, feats = (str(tmp_path / x) for x in ("store", "cp", "features"))
+    ms.ingest_stream(spark, f"{tables}/minute_bars.parquet", store, cp, files_per_batch=None).awaitTermination()
+    ms.feature_stream(spark, store, previous, feats, cp).awaitTermination()
+    for path in (store, feats):
+        kept = spark.read.parquet(path).select("symbol", "trade_date", "close").collect()
+        assert sorted((r[0], r[1]) for r in kept) == sorted(sessions)
+        assert {float(r.close) for r in kept} == {10}
+        files = {day: len(list((tmp_path / path / f"trade_date={day}").glob("*.parquet"))) for day in days}
+        assert {n for day, n in files.items() if day != days[7]} == {1}
+    assert len(list((tmp_path / store / f"trade_date={days[7]}").glob("*.parquet"))) > 1
