@@ -4,6 +4,7 @@ from tests.synthetic import DAYS, bar, daily, ddl, minute, write_tables
 from tickweave.operators.bars import latest_deliveries
 from tickweave.plans import batch
 from tickweave.sources.store import with_day
+from tickweave.streaming.minute_stream import rows_of
 
 
 def scans(query) -> int:
@@ -33,3 +34,12 @@ def test_bars_that_lie_by_session_are_not_shuffled_again(spark):
     assert bars._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert bars.collect() == latest_deliveries(rows.drop("trade_date")).collect()
     assert [float(r.close) for r in bars.collect()] == [11]
+
+
+def test_a_micro_batch_is_read_by_column(spark, tmp_path):
+    feed = f"{tables(spark, tmp_path)}/minute_bars.parquet"
+    names = spark.read.parquet(feed).select("_metadata.file_path")
+    rows = rows_of(names, ddl("minute_bars"))
+    assert rows.count() == 1
+    assert "ReadSchema: struct<ts:timestamp_ntz>" in rows.select("ts")._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(names.where("false"), ddl("minute_bars")).count() == 0
