@@ -1,7 +1,7 @@
 """Composite jobs read the bars once, however many screens or signals they look at."""
 
 from tests.synthetic import DAYS, bar, daily, ddl, minute, write_tables
-from tickweave.operators.bars import latest_deliveries
+from tickweave.operators.bars import close_sessions, closes_of, latest_deliveries
 from tickweave.plans import batch
 from tickweave.sources.store import with_day
 from tickweave.streaming.minute_stream import rows_of
@@ -43,3 +43,23 @@ def test_a_micro_batch_is_read_by_column(spark, tmp_path):
     assert rows.count() == 1
     assert "ReadSchema: struct<ts:timestamp_ntz>" in rows.select("ts")._jdf.queryExecution().executedPlan().toString()
     assert rows_of(names.where("false"), ddl("minute_bars")).count() == 0
+
+
+def sessions_of_three_days(spark):
+    """Made-up bars: the last session lacks its 14:59 bar, the one before has a revised one."""
+    rows = [bar(s, minute(day, at), 10, px, 12, 9) for s, px in (("600001", 10), ("600002", 11)) for day in DAYS[:3] for at in ("09:31", "14:59") if (day, at) != (DAYS[2], "14:59")]
+    rows.append(bar("600001", minute(DAYS[1], "14:59"), 10, 12, 13, 9, received=minute(DAYS[1], "15:30")))
+    rows.append(bar("600002", minute(DAYS[2], "14:59"), 10, None, 13, 9))
+    prices = [(s, day, None if (s, day) == ("600002", DAYS[1]) else 10) for s in ("600001", "600002") for day in DAYS[:3]]
+    previous = spark.createDataFrame(prices, "symbol string, trade_date date, p int").selectExpr("symbol", "trade_date", "CAST(p AS decimal(12,2)) prev_close")
+    return spark.createDataFrame(rows, ddl("minute_bars")), previous
+
+
+def test_previous_closes_are_joined_to_sessions(spark):
+    rows, previous = sessions_of_three_days(spark)
+    bars = latest_deliveries(rows)
+    closes = closes_of(bars, previous)
+    wanted = close_sessions(bars.join(previous, ["symbol", "trade_date"]))
+    assert sorted(closes.collect()) == sorted(wanted.collect()) and wanted.count() == 3
+    plan = closes._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
