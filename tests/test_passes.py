@@ -1,7 +1,7 @@
 """Composite jobs read the bars once, however many screens or signals they look at."""
 
 from tests.synthetic import DAYS, bar, daily, ddl, minute, write_tables
-from tickweave.operators.bars import close_sessions, closes_of, latest_deliveries
+from tickweave.operators.bars import clean_minute_bars, close_sessions, closes_of, last_closes, latest_deliveries
 from tickweave.plans import batch
 from tickweave.sources.store import with_day
 from tickweave.streaming.minute_stream import rows_of
@@ -63,3 +63,12 @@ def test_previous_closes_are_joined_to_sessions(spark):
     assert sorted(closes.collect()) == sorted(wanted.collect()) and wanted.count() == 3
     plan = closes._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.index("Aggregate")
+
+
+def test_last_closes_equal_the_latest_of_all_closes(spark):
+    rows, previous = sessions_of_three_days(spark)
+    latest = {}
+    for r in sorted(close_sessions(clean_minute_bars(rows, previous)).collect(), key=lambda r: r["trade_date"]):
+        latest[r["symbol"]] = r
+    assert {s: r["trade_date"] for s, r in latest.items()} == {"600001": DAYS[1], "600002": DAYS[0]}
+    assert {r["symbol"]: r for r in last_closes(rows, previous).collect()} == latest
